@@ -10,3 +10,10 @@ Every operator is a function from DataFrames to a DataFrame; the modules under
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with every Python task, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
