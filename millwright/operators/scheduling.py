@@ -379,7 +379,7 @@ def assign_orders(
     )
     out_cols = schema.fieldNames()
 
-    def solve(key, orders: pd.DataFrame, plant_slots: pd.DataFrame) -> pd.DataFrame:
+    def solve(key: tuple, orders: pd.DataFrame, plant_slots: pd.DataFrame) -> pd.DataFrame:
         return _solve_plant(tuple(key), orders, plant_slots, keys, out_cols)
 
     o = selected.select(*keys, "order_id", "pick_rank", "weight", "due_minutes")

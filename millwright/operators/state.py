@@ -149,3 +149,58 @@ WITH_REFERENCE_NOW_SQL = f"""
 SELECT o.plant_id, o.order_id, n.now
 FROM ({OPEN_ORDERS_SQL}) o JOIN ({REFERENCE_NOW_SQL}) n USING (plant_id)
 """
+
+
+# ---------------------------------------------------------------- stored machine state
+#
+# A stored state row keeps the ordering key of the event that set its status and of the
+# one that set its type: (event_time, source, id), where stored history rows (source 0,
+# id = seq) lose to newly arrived messages (source 1, id = msg_id) at equal event time.
+
+
+def machine_state_from_history(machine_history: DataFrame) -> DataFrame:
+    """The stored-state form of ``current_machines``."""
+    return _latest_state(_state_rows(machine_history, 0))
+
+
+def _state_rows(events: DataFrame, source: int) -> DataFrame:
+    key = F.struct(F.col("event_time"), F.lit(source).alias("src"), F.col("seq").alias("id"))
+    return events.select(
+        "plant_id",
+        "machine_id",
+        "status",
+        key.alias("status_key"),
+        "type",
+        F.when(F.col("type").isNotNull(), key).alias("type_key"),
+    )
+
+
+def merge_machine_state(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored state merged with new events (``seq`` = message id): latest wins per field.
+
+    Merging the same arrivals again leaves the state unchanged.
+    """
+    return _latest_state(stored.unionByName(_state_rows(arrivals, 1)))
+
+
+def _latest_state(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("plant_id", "machine_id").agg(
+        F.max_by("status", "status_key").alias("status"),
+        F.max("status_key").alias("status_key"),
+        F.max_by("type", "type_key").alias("type"),
+        F.max("type_key").alias("type_key"),
+    )
+
+
+def save_machine_state(state_rows: DataFrame, path: str) -> None:
+    state_rows.repartition("plant_id", "machine_id").write.parquet(path)
+
+
+def machine_state_view(state_rows: DataFrame) -> DataFrame:
+    return state_rows.select(
+        "plant_id",
+        "machine_id",
+        "status",
+        "type",
+        F.col("status_key.event_time").alias("last_event_time"),
+    )
