@@ -32,16 +32,18 @@ class SolveInputs:
     candidates: DataFrame
 
 
-def solve_inputs(t: Tables) -> SolveInputs:
+def solve_inputs(t: Tables, minutes: S.TypeMinutes | None = None) -> SolveInputs:
     """Plant clocks, current machines with job lengths and open orders with due times.
 
-    Job lengths use the per-type mean run length, the value the cycle-time model
-    converges to with machine type as its only feature.
+    Job lengths use the per-type mean run length over all runs of ``t`` (or the given
+    ``minutes``), the value the cycle-time model converges to with machine type as its
+    only feature.
     """
     now = state.reference_now(t.machine_status_log, t.order_status_log, t.material_log)
     machines = state.current_machines(t.machine_status_log)
     available = state.available_machines(machines)
-    minutes = S.TypeMinutes.from_runs(runs_of(t))
+    if minutes is None:
+        minutes = S.TypeMinutes.from_runs(runs_of(t))
     durations = S.machine_job_durations(available, minutes.column(F.col("type")))
     open_ = state.open_orders(state.current_orders(t.order_status_log))
     orders_due = S.orders_with_due_dates(open_, state.latest_due_dates(t.material_log), now)
