@@ -546,3 +546,49 @@ SELECT plant_id,
        orders, machines, available, slots
 FROM c
 """
+
+# The optimal objective as a recursion over (urgent placed i, normal placed j): every path
+# to (i, j) has i + j steps, so each step keeps the least cost per (plant, i, j).
+WEIGHTED_TARDINESS_SQL = f"""
+WITH RECURSIVE
+sel AS ({SELECT_ORDERS_SQL}),
+st AS (SELECT plant_id FROM ({SCHEDULE_STATUS_SQL}) WHERE status = 'optimal'),
+sl AS ({MACHINE_SLOTS_SQL}),
+cnt AS (SELECT plant_id, count(*) FILTER (WHERE weight = 3) AS nr,
+               count(*) FILTER (WHERE weight <> 3) AS nn
+        FROM sel JOIN st USING (plant_id) GROUP BY plant_id),
+r AS (SELECT plant_id, due_minutes AS due,
+             row_number() OVER (PARTITION BY plant_id ORDER BY due_minutes, pick_rank) AS k
+      FROM sel WHERE weight = 3),
+n AS (SELECT plant_id, due_minutes AS due,
+             row_number() OVER (PARTITION BY plant_id ORDER BY due_minutes, pick_rank) AS k
+      FROM sel WHERE weight <> 3),
+f(plant_id, i, j, cost) AS (
+  SELECT plant_id, 0, 0, 0::BIGINT FROM cnt
+  UNION ALL
+  SELECT plant_id, i, j, min(cost) FROM (
+    SELECT f.plant_id, f.i + 1 AS i, f.j, f.cost + 3 * greatest(0, s.end_minutes - r.due) AS cost
+    FROM f JOIN r ON r.plant_id = f.plant_id AND r.k = f.i + 1
+           JOIN sl s ON s.plant_id = f.plant_id AND s.slot_rank = f.i + f.j + 1
+    UNION ALL
+    SELECT f.plant_id, f.i, f.j + 1, f.cost + greatest(0, s.end_minutes - n.due)
+    FROM f JOIN n ON n.plant_id = f.plant_id AND n.k = f.j + 1
+           JOIN sl s ON s.plant_id = f.plant_id AND s.slot_rank = f.i + f.j + 1
+  ) GROUP BY plant_id, i, j
+)
+SELECT f.plant_id, (cnt.nr + cnt.nn)::BIGINT AS orders, f.cost::BIGINT AS objective
+FROM f JOIN cnt ON f.plant_id = cnt.plant_id AND f.i = cnt.nr AND f.j = cnt.nn
+"""
+
+RUSH_FIRST_GAP_SQL = f"""
+WITH sel AS ({SELECT_ORDERS_SQL}),
+     sl AS ({MACHINE_SLOTS_SQL}),
+     opt AS ({WEIGHTED_TARDINESS_SQL}),
+     naive AS (SELECT sel.plant_id,
+                      sum(sel.weight * greatest(0, sl.end_minutes - sel.due_minutes)) AS naive
+               FROM sel JOIN sl ON sl.plant_id = sel.plant_id AND sl.slot_rank = sel.pick_rank
+               GROUP BY sel.plant_id)
+SELECT opt.plant_id, coalesce(naive, 0)::BIGINT AS naive, opt.objective AS optimal,
+       (coalesce(naive, 0) - opt.objective)::BIGINT AS gap
+FROM opt LEFT JOIN naive USING (plant_id)
+"""

@@ -81,3 +81,18 @@ def drop_days(spark: SparkSession, path: str, days_to_drop) -> None:
     for day in days_to_drop:
         p = jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY}={day.isoformat()}")
         p.getFileSystem(conf).delete(p, True)
+
+
+# Oracle SQL (DuckDB) for the stored machine history and its retention at the default as_of.
+WRITTEN_MACHINE_HISTORY_SQL = """
+SELECT plant_id, machine_id, status, type, reason, expected_repair_min, event_time,
+       ingested_at, seq, timezone('UTC', event_time)::DATE AS event_date
+FROM machine_status_log
+"""
+
+RETAINED_MACHINE_HISTORY_SQL = """
+SELECT plant_id, machine_id, status, type, reason, expected_repair_min, event_time,
+       ingested_at, seq
+FROM machine_status_log
+WHERE event_time + INTERVAL 90 DAY > TIMESTAMPTZ '2026-08-29 00:00:00+00'
+"""

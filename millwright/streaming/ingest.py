@@ -22,13 +22,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Routes one micro-batch: good rows to each topic's history, bad ones to quarantine."""
     batch = batch.cache()
     bad = None
+    decoded = []
     for topic, table in HISTORY_OF_TOPIC.items():
-        checked = messages.checked(batch, topic)
+        checked = messages.checked(batch, topic).cache()
+        decoded.append(checked)
         rows = history.with_day(messages.good_rows(checked, topic), table)
         write_batch(rows, f"{out}/{table}", batch_id, (history.DAY,))
         q = messages.quarantined(checked)
         bad = q if bad is None else bad.unionByName(q)
     write_batch(bad, f"{out}/quarantine", batch_id)
+    for checked in decoded:
+        checked.unpersist()
     batch.unpersist()
 
 

@@ -182,3 +182,12 @@ def test_history_round_trip_and_retention(spark, sf001):
         "WHERE event_time + INTERVAL 90 DAYS > TIMESTAMPTZ '2026-08-29 00:00:00+00'"
     ).fetchall()[0][0]
     assert kept == want
+
+
+def test_stored_and_retained_history_match_duckdb(spark, sf001):
+    from millwright.sources import history
+    from tests.compare import assert_same, duck
+
+    con = duck(sf001)
+    assert_same(I.write_partitioned_history(spark, sf001), con, history.WRITTEN_MACHINE_HISTORY_SQL)
+    assert_same(I.apply_retention(spark, sf001), con, history.RETAINED_MACHINE_HISTORY_SQL)

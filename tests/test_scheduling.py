@@ -104,3 +104,14 @@ def test_assignment_obeys_rules(spark, sf001):
         assert r.tardy_minutes == max(0, r.end_minutes - due[(r.plant_id, r.order_id)])
     per_plant = a.assign(c=a.weight * a.tardy_minutes).groupby("plant_id")
     assert (per_plant.c.sum() == per_plant.objective.max()).all()
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [(RS.weighted_tardiness, S.WEIGHTED_TARDINESS_SQL), (RS.rush_first_gap, S.RUSH_FIRST_GAP_SQL)],
+    ids=["weighted_tardiness", "rush_first_gap"],
+)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_objective_matches_recursive_sql(spark, request, folder, fn, sql):
+    base = request.getfixturevalue(folder)
+    assert_same(fn(spark, base), duck(base), sql)
