@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,35 +20,40 @@ SCENARIO_CAPS = (10, 30, 60)
 SCENARIO_HORIZONS = (480, 600, 960)
 
 
-@dataclass
 class SolveInputs:
-    now: DataFrame
-    machines: DataFrame
-    available: DataFrame
-    durations: DataFrame
-    open_orders: DataFrame
-    orders_due: DataFrame
-    candidates: DataFrame
-
-
-def solve_inputs(t: Tables, minutes: S.TypeMinutes | None = None) -> SolveInputs:
     """Plant clocks, current machines with job lengths and open orders with due times.
 
-    Job lengths use the per-type mean run length over all runs of ``t`` (or the given
-    ``minutes``), the value the cycle-time model converges to with machine type as its
-    only feature.
+    Job lengths use the per-type mean run length over all runs (or the given ``minutes``),
+    the value the cycle-time model converges to with machine type as its only feature.
+    They are derived on first use, so jobs about orders alone never compute runs.
     """
-    now = state.reference_now(t.machine_status_log, t.order_status_log, t.material_log)
-    machines = state.current_machines(t.machine_status_log)
-    available = state.available_machines(machines)
-    if minutes is None:
-        minutes = S.TypeMinutes.from_runs(runs_of(t))
-    durations = S.machine_job_durations(available, minutes.column(F.col("type")))
-    open_ = state.open_orders(state.current_orders(t.order_status_log))
-    orders_due = S.orders_with_due_dates(open_, state.latest_due_dates(t.material_log), now)
-    return SolveInputs(
-        now, machines, available, durations, open_, orders_due, S.order_candidates(orders_due)
-    )
+
+    def __init__(self, t: Tables, minutes: S.TypeMinutes | None = None):
+        self._t = t
+        self._minutes = minutes
+        self.now = state.reference_now(t.machine_status_log, t.order_status_log, t.material_log)
+        self.machines = state.current_machines(t.machine_status_log)
+        self.available = state.available_machines(self.machines)
+        self.open_orders = state.open_orders(state.current_orders(t.order_status_log))
+        self.orders_due = S.orders_with_due_dates(
+            self.open_orders, state.latest_due_dates(t.material_log), self.now
+        )
+        self.candidates = S.order_candidates(self.orders_due)
+        self._durations = None
+
+    @property
+    def durations(self) -> DataFrame:
+        if self._durations is None:
+            if self._minutes is None:
+                self._minutes = S.TypeMinutes.from_runs(runs_of(self._t))
+            self._durations = S.machine_job_durations(
+                self.available, self._minutes.column(F.col("type"))
+            )
+        return self._durations
+
+
+def solve_inputs(t: Tables, minutes: S.TypeMinutes | None = None) -> SolveInputs:
+    return SolveInputs(t, minutes)
 
 
 @job
