@@ -277,3 +277,69 @@ LEFT JOIN ko ON ko.plant_id = s.plant_id AND ko.order_id = s.order_id
 LEFT JOIN km ON km.plant_id = s.plant_id AND km.machine_id = s.machine_id
 GROUP BY s.plant_id, s.solved_at
 """
+
+
+def operator_availability_by_shift(operator_history: DataFrame) -> DataFrame:
+    """Operators per plant, UTC day and shift, split into available and absent.
+
+    Each operator's latest report (by (event_time, seq)) for a shift and day decides,
+    so replayed or corrected reports are counted once.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / F.lit(86400)).cast("int"))
+    latest = (
+        operator_history.withColumn("day", day)
+        .groupBy("plant_id", "day", "shift", "operator_id")
+        .agg(F.max_by("available", F.struct("event_time", "seq")).alias("available"))
+    )
+    return latest.groupBy("plant_id", "day", "shift").agg(
+        F.count(F.lit(1)).alias("operators"),
+        F.count_if("available").alias("available"),
+        F.count_if(~F.col("available")).alias("absent"),
+    )
+
+
+def machine_downtime_by_reason(machine_history: DataFrame) -> DataFrame:
+    """Breakdowns per plant and reason with their expected repair minutes.
+
+    A breakdown is one (machine, event_time) with status down; copies and replays of it
+    count once, with the values of its latest stored row.
+    """
+    downs = (
+        machine_history.filter(F.col("status") == F.lit("down"))
+        .groupBy("plant_id", "machine_id", "event_time")
+        .agg(
+            F.max_by("reason", "seq").alias("reason"),
+            F.max_by("expected_repair_min", "seq").alias("repair"),
+        )
+    )
+    return downs.groupBy("plant_id", "reason").agg(
+        F.count(F.lit(1)).alias("breakdowns"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.sum("repair").alias("total_repair_min"),
+        F.avg("repair").alias("avg_repair_min"),
+    )
+
+
+OPERATOR_AVAILABILITY_BY_SHIFT_SQL = """
+WITH l AS (
+  SELECT plant_id, timezone('UTC', event_time)::DATE AS day, shift, operator_id,
+         arg_max(available, (event_time, seq)) AS available
+  FROM operator_log GROUP BY ALL)
+SELECT plant_id, day, shift, count(*)::BIGINT AS operators,
+       count(*) FILTER (WHERE available)::BIGINT AS available,
+       count(*) FILTER (WHERE NOT available)::BIGINT AS absent
+FROM l GROUP BY plant_id, day, shift
+"""
+
+MACHINE_DOWNTIME_BY_REASON_SQL = """
+WITH d AS (
+  SELECT plant_id, machine_id, event_time,
+         arg_max_null(reason, seq) AS reason, arg_max_null(expected_repair_min, seq) AS repair
+  FROM (SELECT plant_id, machine_id, event_time, seq, reason, expected_repair_min
+        FROM machine_status_log WHERE status = 'down')
+  GROUP BY plant_id, machine_id, event_time)
+SELECT plant_id, reason, count(*)::BIGINT AS breakdowns,
+       count(DISTINCT machine_id)::BIGINT AS machines,
+       sum(repair) AS total_repair_min, avg(repair) AS avg_repair_min
+FROM d GROUP BY plant_id, reason
+"""

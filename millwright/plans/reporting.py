@@ -126,3 +126,15 @@ def audit_schedule(spark: SparkSession, base: str) -> DataFrame:
     """Published schedule batches checked against the rules and known ids."""
     t = Tables(spark, base)
     return reports.audit_schedule(t.schedule_log, t.order_status_log, t.machine_status_log)
+
+
+@job
+def operator_availability_by_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Available and absent operators per plant, day and shift."""
+    return reports.operator_availability_by_shift(Tables(spark, base).operator_log)
+
+
+@job
+def machine_downtime_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Breakdowns and expected repair minutes per plant and reason."""
+    return reports.machine_downtime_by_reason(Tables(spark, base).machine_status_log)

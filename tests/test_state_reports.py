@@ -24,6 +24,8 @@ CASES = [
     (reporting.dashboard_kpis, reports.DASHBOARD_KPIS_SQL, False),
     (reporting.plant_state_snapshot, reports.PLANT_STATE_SNAPSHOT_SQL, False),
     (reporting.audit_schedule, reports.AUDIT_SCHEDULE_SQL, False),
+    (reporting.operator_availability_by_shift, reports.OPERATOR_AVAILABILITY_BY_SHIFT_SQL, False),
+    (reporting.machine_downtime_by_reason, reports.MACHINE_DOWNTIME_BY_REASON_SQL, False),
     (training.status_transitions, runs.STATUS_TRANSITIONS_SQL, False),
     (training.machine_runs, runs.MACHINE_RUNS_SQL, False),
     (training.training_profile, runs.TRAINING_PROFILE_SQL, False),
