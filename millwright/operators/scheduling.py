@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -291,36 +290,39 @@ def interleave_schedule(
     Returns the objective and, per slot position, which list and which index it takes.
     """
     r, n = len(heavy_due), len(light_due)
-    big = np.iinfo(np.int64).max // 4
-    f = np.full((r + 1, n + 1), big, dtype=np.int64)
-    took_heavy = np.zeros((r + 1, n + 1), dtype=bool)
-    f[0, 0] = 0
+    big = float("inf")
+    f = [[big] * (n + 1) for _ in range(r + 1)]
+    took_heavy = [[False] * (n + 1) for _ in range(r + 1)]
+    f[0][0] = 0
     for i in range(r + 1):
+        row, prev = f[i], f[i - 1] if i else None
         for j in range(n + 1):
             if i == 0 and j == 0:
                 continue
             c = ends[i + j - 1]
             best = big
-            if i > 0:
-                best = f[i - 1, j] + heavy_weight * max(0, c - heavy_due[i - 1])
-                took_heavy[i, j] = True
-            if j > 0:
-                v = f[i, j - 1] + light_weight * max(0, c - light_due[j - 1])
+            if i:
+                late = c - heavy_due[i - 1]
+                best = prev[j] + (heavy_weight * late if late > 0 else 0)
+                took_heavy[i][j] = True
+            if j:
+                late = c - light_due[j - 1]
+                v = row[j - 1] + (light_weight * late if late > 0 else 0)
                 if v < best:
                     best = v
-                    took_heavy[i, j] = False
-            f[i, j] = best
+                    took_heavy[i][j] = False
+            row[j] = best
     order: list[tuple[str, int]] = []
     i, j = r, n
     while i + j > 0:
-        if took_heavy[i, j]:
+        if took_heavy[i][j]:
             i -= 1
             order.append(("h", i))
         else:
             j -= 1
             order.append(("l", j))
     order.reverse()
-    return int(f[r, n]), order
+    return int(f[r][n]), order
 
 
 def _solve_plant(keys: tuple, orders: pd.DataFrame, slots: pd.DataFrame, key_names, out_cols):

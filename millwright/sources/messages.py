@@ -108,13 +108,17 @@ def decode_machine_messages(messages: DataFrame) -> DataFrame:
     return d.withColumn("error", error).drop("_object", "_has_time")
 
 
-def decode_avro_messages(messages: DataFrame) -> DataFrame:
-    """Schema id, decode flag and typed fields of every message of the four Avro topics."""
+def _with_avro(messages: DataFrame) -> DataFrame:
+    """Messages of the Avro topics with their decoded frame in ``_avro``; one decoder pass."""
     ids = F.create_map(*[x for k, v in SCHEMA_IDS.items() for x in (F.lit(k), F.lit(v))])
-    d = messages.filter(F.col("topic").isin(*SCHEMA_IDS)).withColumn(
+    return messages.filter(F.col("topic").isin(*SCHEMA_IDS)).withColumn(
         "_avro", decode_framed_udf(F.col("value"), F.try_element_at(ids, F.col("topic")))
     )
-    return d.select(
+
+
+def decode_avro_messages(messages: DataFrame) -> DataFrame:
+    """Schema id, decode flag and typed fields of every message of the four Avro topics."""
+    return _with_avro(messages).select(
         "msg_id",
         "topic",
         F.col("_avro.schema_id").alias("schema_id"),
@@ -123,16 +127,22 @@ def decode_avro_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _avro_checked(messages: DataFrame, topic: str) -> DataFrame:
-    one = messages.filter(F.col("topic") == topic)
-    d = decode_avro_messages(one).join(one.select("msg_id", "plant_id", "value"), "msg_id")
+def avro_checked(messages: DataFrame) -> DataFrame:
+    """Avro messages of all four topics, decoded, with times parsed and ``error`` set."""
+    d = _with_avro(messages).select(
+        "msg_id",
+        "topic",
+        "plant_id",
+        "value",
+        F.col("_avro.decoded").alias("decoded"),
+        *[F.col(f"_avro.{n}").alias(n) for n, _ in DECODED_FIELDS],
+    )
     t = parse_event_time(F.col("time_text"))
-    bad_time = t.isNull()
-    if topic == schemas.MATERIAL_TOPIC:
-        d = d.withColumn("due_date", parse_due_date(F.col("due_date_text")))
-        bad_time = bad_time | F.col("due_date").isNull()
+    due = parse_due_date(F.col("due_date_text"))
+    is_material = F.col("topic") == F.lit(schemas.MATERIAL_TOPIC)
+    bad_time = t.isNull() | (is_material & due.isNull())
     error = F.when(~F.col("decoded"), UNDECODABLE).when(bad_time, BAD_TIME)
-    return d.withColumn("event_time", t).withColumn("error", error)
+    return d.withColumn("event_time", t).withColumn("due_date", due).withColumn("error", error)
 
 
 INGEST_COLUMNS = {
@@ -156,7 +166,7 @@ def checked(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic, decoded, with ``error`` set to the first failed check or NULL."""
     if topic == schemas.MACHINE_TOPIC:
         return decode_machine_messages(messages)
-    d = _avro_checked(messages, topic)
+    d = avro_checked(messages.filter(F.col("topic") == F.lit(topic)))
     if topic == schemas.SCHEDULE_TOPIC:
         d = d.withColumn("solved_at", F.col("event_time"))
     return d
@@ -179,8 +189,6 @@ def quarantined(checked_: DataFrame) -> DataFrame:
 
 def quarantine_all(messages: DataFrame) -> DataFrame:
     """Bad messages of all five topics; other topics are ignored."""
-    out = None
-    for topic in schemas.TOPICS:
-        q = quarantined(checked(messages, topic))
-        out = q if out is None else out.unionByName(q)
-    return out
+    return quarantined(decode_machine_messages(messages)).unionByName(
+        quarantined(avro_checked(messages))
+    )
