@@ -325,46 +325,45 @@ def interleave_schedule(
     return int(f[r][n]), order
 
 
-def _solve_plant(keys: tuple, orders: pd.DataFrame, slots: pd.DataFrame, key_names, out_cols):
+def _solve_plant(keys: tuple, orders: pd.DataFrame, slots: pd.DataFrame, out_cols) -> pd.DataFrame:
     n = len(orders)
     if n == 0 or len(slots) < n:
         return pd.DataFrame(columns=out_cols)
     slots = slots.sort_values("slot_rank").head(n)
-    ends = slots["end_minutes"].astype("int64").tolist()
-    machines = slots["machine_id"].tolist()
-    weights = sorted(set(orders["weight"].astype(int)))
+    ends = [int(x) for x in slots["end_minutes"]]
+    machines = list(slots["machine_id"])
+    rows = sorted(
+        zip(orders["due_minutes"].astype(int), orders["pick_rank"].astype(int), orders["order_id"], orders["weight"].astype(int))
+    )
+    weights = sorted({w for _, _, _, w in rows})
     if len(weights) > 2:
         raise ValueError("the interleaving solve supports at most two tardiness weights")
-    heavy_w = weights[-1]
-    light_w = weights[0]
-    ordered = orders.sort_values(["due_minutes", "pick_rank"])
-    heavy = ordered[ordered["weight"] == heavy_w] if len(weights) == 2 else ordered.iloc[0:0]
-    light = ordered[ordered["weight"] == light_w] if len(weights) == 2 else ordered
+    heavy_w, light_w = weights[-1], weights[0]
+    heavy = [r for r in rows if r[3] == heavy_w] if len(weights) == 2 else []
+    light = [r for r in rows if r[3] == light_w] if len(weights) == 2 else rows
     objective, placement = interleave_schedule(
-        heavy["due_minutes"].astype("int64").tolist(),
-        light["due_minutes"].astype("int64").tolist(),
-        ends,
-        heavy_w,
-        light_w,
+        [r[0] for r in heavy], [r[0] for r in light], ends, heavy_w, light_w
     )
-    rows = []
+    out = []
     for pos, (which, idx) in enumerate(placement):
-        o = (heavy if which == "h" else light).iloc[idx]
+        due, _, order_id, weight = (heavy if which == "h" else light)[idx]
         end = ends[pos]
-        tardy = max(0, end - int(o["due_minutes"]))
-        rows.append(
-            (*keys, o["order_id"], machines[pos], end, tardy, int(o["weight"]), objective)
-        )
-    return pd.DataFrame(rows, columns=out_cols)
+        out.append((*keys, order_id, machines[pos], end, max(0, end - due), weight, objective))
+    return pd.DataFrame(out, columns=out_cols)
 
 
 def assign_orders(
-    selected: DataFrame, slots: DataFrame, keys: Sequence[str] = ("plant_id",)
+    selected: DataFrame,
+    slots: DataFrame,
+    keys: Sequence[str] = ("plant_id",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """One machine and end minute per selected order, at minimum weighted tardiness.
 
     Groups with fewer slots than orders are infeasible and give no rows. Every row carries
     its group's ``objective``. ``keys`` may add scenario columns in front of ``plant_id``.
+    Both sides are hash-partitioned on the keys into ``partitions`` parts (default: the
+    session's shuffle partitions), so the many small solves spread over all tasks.
     """
     keys = list(keys)
     key_fields = [selected.schema[k] for k in keys]
@@ -382,10 +381,11 @@ def assign_orders(
     out_cols = schema.fieldNames()
 
     def solve(key: tuple, orders: pd.DataFrame, plant_slots: pd.DataFrame) -> pd.DataFrame:
-        return _solve_plant(tuple(key), orders, plant_slots, keys, out_cols)
+        return _solve_plant(tuple(key), orders, plant_slots, out_cols)
 
-    o = selected.select(*keys, "order_id", "pick_rank", "weight", "due_minutes")
-    s = slots.select(*keys, "machine_id", "end_minutes", "slot_rank")
+    n = partitions or int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    o = selected.select(*keys, "order_id", "pick_rank", "weight", "due_minutes").repartition(n, *keys)
+    s = slots.select(*keys, "machine_id", "end_minutes", "slot_rank").repartition(n, *keys)
     return o.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(solve, schema)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,19 +27,26 @@ class SolveInputs:
     Job lengths use the per-type mean run length over all runs (or the given ``minutes``),
     the value the cycle-time model converges to with machine type as its only feature.
     They are derived on first use, so jobs about orders alone never compute runs.
+
+    The per-plant clocks, per-machine state and per-order candidates (one row per entity,
+    far smaller than the histories) are persisted, as a solve reads them several times; a
+    lost block is recomputed from the histories.
     """
 
     def __init__(self, t: Tables, minutes: S.TypeMinutes | None = None):
         self._t = t
         self._minutes = minutes
-        self.now = state.reference_now(t.machine_status_log, t.order_status_log, t.material_log)
-        self.machines = state.current_machines(t.machine_status_log)
+        keep = StorageLevel.MEMORY_AND_DISK
+        self.now = state.reference_now(
+            t.machine_status_log, t.order_status_log, t.material_log
+        ).persist(keep)
+        self.machines = state.current_machines(t.machine_status_log).persist(keep)
         self.available = state.available_machines(self.machines)
         self.open_orders = state.open_orders(state.current_orders(t.order_status_log))
         self.orders_due = S.orders_with_due_dates(
             self.open_orders, state.latest_due_dates(t.material_log), self.now
         )
-        self.candidates = S.order_candidates(self.orders_due)
+        self.candidates = S.order_candidates(self.orders_due).persist(keep)
         self._durations = None
 
     @property
@@ -48,7 +56,7 @@ class SolveInputs:
                 self._minutes = S.TypeMinutes.from_runs(runs_of(self._t))
             self._durations = S.machine_job_durations(
                 self.available, self._minutes.column(F.col("type"))
-            )
+            ).persist(StorageLevel.MEMORY_AND_DISK)
         return self._durations
 
 
