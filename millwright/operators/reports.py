@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.functions.labels import machine_label, status_label, type_label
 from millwright.operators.state import (
     CURRENT_MACHINES_SQL,
     CURRENT_ORDERS_SQL,
@@ -343,3 +344,14 @@ SELECT plant_id, reason, count(*)::BIGINT AS breakdowns,
        sum(repair) AS total_repair_min, avg(repair) AS avg_repair_min
 FROM d GROUP BY plant_id, reason
 """
+
+
+def machine_board(current: DataFrame) -> DataFrame:
+    """The machine list with display labels for the dashboard table."""
+    return machine_status_list(current).select(
+        "plant_id",
+        "machine_id",
+        machine_label(F.col("machine_id")).alias("machine_label"),
+        status_label(F.col("status")).alias("status_label"),
+        type_label(F.col("type")).alias("type_label"),
+    )

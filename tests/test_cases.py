@@ -229,3 +229,14 @@ def test_retention_boundary(spark):
     )
     kept = [r.seq for r in history.retained(h, "machine_status_log", as_of).collect()]
     assert kept == [1]
+
+
+def test_display_labels(spark):
+    from millwright.operators import reports
+
+    cur = spark.createDataFrame(
+        [(1, "M-007", "in_progress", None), (1, "M-008", "running", "CNC")],
+        "plant_id long, machine_id string, status string, type string",
+    )
+    rows = [tuple(r) for r in reports.machine_board(cur).collect()]
+    assert rows == [(1, "M-007", "007", "in progress", "unknown type"), (1, "M-008", "008", "running", "CNC")]
