@@ -24,6 +24,8 @@ LAYOUT = {
     "schedule_log": ("order_id", "solved_at"),
 }
 DAY = "event_date"
+# Tables this process created; only their day partitions may be removed.
+_CREATED: set[str] = set()
 RETENTION_DAYS = 90
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -36,6 +38,7 @@ def with_day(rows: DataFrame, table: str) -> DataFrame:
 def append_history(rows: DataFrame, path: str, table: str) -> None:
     """Appends rows to the table at ``path``; existing days are never overwritten."""
     entity, time_col = LAYOUT[table]
+    new = not _exists(rows.sparkSession, path)
     d = with_day(rows, table)
     (
         d.repartitionByRange(DAY, "plant_id", entity)
@@ -45,6 +48,19 @@ def append_history(rows: DataFrame, path: str, table: str) -> None:
         .partitionBy(DAY)
         .parquet(path)
     )
+    if new:
+        _CREATED.add(path)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return fs.exists(p)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -75,12 +91,16 @@ def expired_days(spark: SparkSession, path: str, as_of: dt.datetime, days: int =
 
 
 def drop_days(spark: SparkSession, path: str, days_to_drop) -> None:
-    """Removes whole day partitions from a table this run wrote itself."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Removes whole day partitions from a table this process created itself.
+
+    Any other table is refused: retention of tables owned elsewhere is a read-time filter
+    (``retained``) or a rewrite into a new table, never a deletion.
+    """
+    if path not in _CREATED:
+        raise PermissionError(f"{path} was not created by this process; not removing its days")
     for day in days_to_drop:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{DAY}={day.isoformat()}")
-        p.getFileSystem(conf).delete(p, True)
+        p, fs = _fs_path(spark, f"{path}/{DAY}={day.isoformat()}")
+        fs.delete(p, True)
 
 
 # Oracle SQL (DuckDB) for the stored machine history and its retention at the default as_of.

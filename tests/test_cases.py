@@ -240,3 +240,10 @@ def test_display_labels(spark):
     )
     rows = [tuple(r) for r in reports.machine_board(cur).collect()]
     assert rows == [(1, "M-007", "007", "in progress", "unknown type"), (1, "M-008", "008", "running", "CNC")]
+
+
+def test_drop_days_refuses_foreign_tables(spark, sf001):
+    import pytest
+
+    with pytest.raises(PermissionError):
+        history.drop_days(spark, f"{sf001}/machine_status_log.parquet", [dt.date(2026, 5, 1)])
