@@ -148,7 +148,8 @@ def auc(spark: SparkSession, model: PipelineModel, split: DataFrame) -> DataFram
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Stores the model at a new path; an existing path is never replaced."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:
