@@ -184,7 +184,7 @@ def audit_schedule(
     )
 
 
-# Oracle SQL (DuckDB) for the reports, over views named like the tables.
+# The reports stated in DuckDB SQL for the tests, over views named like the tables.
 
 MACHINE_STATUS_SUMMARY_SQL = f"""
 SELECT plant_id, status, count(*)::BIGINT AS cnt FROM ({CURRENT_MACHINES_SQL})

@@ -104,7 +104,7 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-# Oracle SQL (DuckDB), over views named like the tables.
+# The same results stated in DuckDB SQL for the tests, over views named like the tables.
 STATUS_TRANSITIONS_SQL = """
 SELECT plant_id, machine_id, seq, event_time, status,
        lag(event_time) OVER w AS prev_event_time,

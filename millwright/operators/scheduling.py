@@ -441,7 +441,7 @@ def count_per(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 
-# Oracle SQL (DuckDB) for the solve inputs, over views named like the tables.
+# Solve inputs stated in DuckDB SQL for the tests, over views named like the tables.
 ORDERS_WITH_DUE_DATES_SQL = f"""
 SELECT o.plant_id, o.order_id, o.status, o.priority,
        CASE WHEN d.due_date IS NOT NULL THEN d.due_date::TIMESTAMP AT TIME ZONE 'UTC'

@@ -103,7 +103,7 @@ def with_reference_now(orders: DataFrame, now: DataFrame) -> DataFrame:
     return orders.join(now, "plant_id", "inner")
 
 
-# Oracle SQL (DuckDB) for the operators above, over views named like the tables.
+# The same results stated in DuckDB SQL for the tests, over views named like the tables.
 CURRENT_MACHINES_SQL = """
 SELECT plant_id, machine_id,
        arg_max(status, (event_time, seq)) AS status,

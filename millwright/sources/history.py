@@ -103,7 +103,7 @@ def drop_days(spark: SparkSession, path: str, days_to_drop) -> None:
         fs.delete(p, True)
 
 
-# Oracle SQL (DuckDB) for the stored machine history and its retention at the default as_of.
+# The stored machine history and its retention at the default as_of, in DuckDB SQL for the tests.
 WRITTEN_MACHINE_HISTORY_SQL = """
 SELECT plant_id, machine_id, status, type, reason, expected_repair_min, event_time,
        ingested_at, seq, timezone('UTC', event_time)::DATE AS event_date
