@@ -1,6 +1,5 @@
 """Features, splits and models against per-type statistics computed directly."""
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
