@@ -49,3 +49,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/millwright/rdd-checkpoints")
     return base
+
+
+def cluster_conf(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings these jobs are written for, to pass to ``SparkSession.builder``.
+
+    Adaptive execution re-plans joins from runtime sizes (so a broadcast only happens when
+    the side is measured small), coalesces small shuffle partitions and splits skewed
+    ones; scans read 256 MB splits; the clock is UTC, as the histories are.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    }
