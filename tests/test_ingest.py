@@ -191,3 +191,30 @@ def test_stored_and_retained_history_match_duckdb(spark, sf001):
     con = duck(sf001)
     assert_same(I.write_partitioned_history(spark, sf001), con, history.WRITTEN_MACHINE_HISTORY_SQL)
     assert_same(I.apply_retention(spark, sf001), con, history.RETAINED_MACHINE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize(
+    "table,topic",
+    [
+        ("machine_status_log", "machine.status"),
+        ("order_status_log", "mes.workorder.status"),
+        ("material_log", "erp.material.events"),
+        ("operator_log", "hr.operator.availability"),
+        ("schedule_log", "plan.schedule.updates"),
+    ],
+)
+def test_history_to_messages_and_back(spark, sf001, table, topic):
+    from pyspark.sql import functions as F
+
+    from millwright.sources import messages, sinks
+    from millwright.sources.tables import read_table
+
+    rows = read_table(spark, sf001, table)
+    msgs = sinks.to_messages(rows, topic).select(
+        F.col("seq").alias("msg_id"), F.lit(topic).alias("topic"), "plant_id", "value"
+    )
+    back = messages.good_rows(messages.checked(msgs, topic), topic).drop("ingested_at")
+    assert messages.quarantined(messages.checked(msgs, topic)).count() == 0
+    cols = back.columns
+    want = rows.select(*cols)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
