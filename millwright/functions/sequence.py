@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy(entity)`` sends every row of an entity to one task. These
 helpers split each entity's rows into time buckets, do the ordered work inside each
 (entity, bucket) window, and stitch the buckets together through a per-bucket summary,
-which has one row per bucket and so stays small whatever the entity's size.
+which has one row per bucket and so stays small whatever the entity's size. The summary
+is read off the same window (an unbounded frame), so the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -38,20 +39,21 @@ def previous_row(
     keys, order, carry = list(keys), list(order), list(carry)
     d = df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = d.withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
     for c in carry:
         d = d.withColumn(prefix + c, F.lag(c).over(w))
-    last = d.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")
-    )
+    d = d.withColumn("_last", F.last(F.struct(*carry)).over(whole))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
-    last = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
+    last = d.filter(F.col("_first")).select(
+        *keys, "_bucket", F.lag("_last").over(wb).alias("_carry")
+    )
     d = d.join(last, [*keys, "_bucket"], "left")
     for c in carry:
         d = d.withColumn(
             prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c))
         )
-    return d.drop("_bucket", "_first", "_carry")
+    return d.drop("_bucket", "_first", "_carry", "_last")
 
 
 def last_marked(
@@ -75,13 +77,17 @@ def last_marked(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    d = d.withColumn(out, F.last(value, ignorenulls=True).over(w))
-    per_bucket = d.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_bl")
+    whole = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
     )
+    d = d.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    d = d.withColumn("_bl", F.last(value, ignorenulls=True).over(whole))
+    d = d.withColumn("_first", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)) == 1)
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
+    per_bucket = d.filter(F.col("_first")).select(
         *keys, "_bucket", F.last("_bl", ignorenulls=True).over(wb).alias("_carry")
     )
     d = d.join(per_bucket, [*keys, "_bucket"], "left")
-    return d.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_bucket", "_carry")
+    return d.withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop(
+        "_bucket", "_carry", "_bl", "_first"
+    )
