@@ -13,6 +13,7 @@ import logging
 import warnings
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
@@ -39,6 +40,21 @@ class Trained:
     training_rows: int
 
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def _fit(estimator, data: DataFrame, rows: int):
+    """Fits on just the feature and label columns, cached and split into about one part
+    per million rows (at least one per core): boosting makes many passes over it."""
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    parts = max(parallelism, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    slim = data.select("features", "label").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(slim)
+    finally:
+        slim.unpersist()
+
+
 def _encoder(runs: DataFrame) -> PipelineModel:
     indexer = StringIndexer(
         inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid="keep"
@@ -72,7 +88,7 @@ def train_cycle_time(runs: DataFrame, split: DataFrame) -> Trained:
         seed=SEED,
     )
     data = enc.transform(train).withColumn("label", F.col("duration_minutes").cast("double"))
-    model = PipelineModel(stages=[*enc.stages, gbt.fit(data)])
+    model = PipelineModel(stages=[*enc.stages, _fit(gbt, data, n)])
     return Trained(model, "cycle_time", n)
 
 
@@ -93,7 +109,7 @@ def train_breakdown_risk(runs: DataFrame, split: DataFrame) -> Trained:
         seed=SEED,
     )
     data = enc.transform(train).withColumn("label", F.col("ended_in_breakdown").cast("double"))
-    model = PipelineModel(stages=[*enc.stages, gbt.fit(data)])
+    model = PipelineModel(stages=[*enc.stages, _fit(gbt, data, n)])
     return Trained(model, "breakdown_risk", n)
 
 
