@@ -1,4 +1,4 @@
-"""Arrow batches of texts, cut into pieces of bounded size and split into words."""
+"""Arrow batches of texts, cut into pieces of bounded size and split into words; stored steps."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from millwright.session import run_dir
+
 SLICE_BYTES = 4 << 20
 
 
@@ -25,6 +27,13 @@ def with_arrays(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     )
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, which cuts its lineage."""
+    path = f"{run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

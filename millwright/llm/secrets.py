@@ -127,16 +127,16 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     """
     whole = F.coalesce(F.col(text), F.lit(""))
 
-    def spans(found: Column, kind: str, order: int) -> Column:
+    def spans(found: Column, kind: str, order: int, least: int = 0) -> Column:
         return F.transform(
-            found,
+            F.filter(found, lambda m: F.length(m["part"]) >= least),
             lambda m: F.struct(
                 m["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"), m["end"].alias("end")
             ),
         )
 
     every = [
-        spans(F.filter(matches(whole, pattern, group), lambda m, n=least: F.length(m["part"]) >= n), kind, order)
+        spans(matches(whole, pattern, group), kind, order, least)
         for order, (kind, (pattern, group, least)) in enumerate(SHAPES.items())
     ]
     suspicious = F.filter(
