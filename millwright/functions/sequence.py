@@ -3,8 +3,7 @@
 A plain ``Window.partitionBy(entity)`` sends every row of an entity to one task. These
 helpers split each entity's rows into time buckets, do the ordered work inside each
 (entity, bucket) window, and stitch the buckets together through a per-bucket summary,
-which has one row per bucket and so stays small whatever the entity's size. The summary
-is read off the same window (an unbounded frame), so the rows are shuffled once.
+which has one row per bucket and so stays small whatever the entity's size.
 """
 
 from __future__ import annotations
@@ -39,21 +38,18 @@ def previous_row(
     keys, order, carry = list(keys), list(order), list(carry)
     d = df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wb = Window.partitionBy(*keys).orderBy("_bucket")
+    last = d.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    last = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
     d = d.withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
     for c in carry:
         d = d.withColumn(prefix + c, F.lag(c).over(w))
-    d = d.withColumn("_last", F.last(F.struct(*carry)).over(whole))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    last = d.filter(F.col("_first")).select(
-        *keys, "_bucket", F.lag("_last").over(wb).alias("_carry")
-    )
     d = d.join(last, [*keys, "_bucket"], "left")
     for c in carry:
         d = d.withColumn(
             prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c))
         )
-    return d.drop("_bucket", "_first", "_carry", "_last")
+    return d.drop("_bucket", "_first", "_carry")
 
 
 def last_marked(

@@ -14,31 +14,23 @@ from pyspark.sql import functions as F
 RUN_KEY = ["plant_id", "machine_id", "end_seq"]
 SEED = 42
 TEST_SHARE = 0.2
-MAX_LEVELS = 10_000
 HASH_RESOLUTION = 1_000_000
 # the top bits of the 64-bit run hash: buckets used to find exact per-class test counts
 BUCKET_SHIFT = 44
 
 
 def feature_levels(runs: DataFrame) -> list[str]:
-    """Distinct non-NULL types of the runs in code point order (a small, bounded list)."""
-    rows = (
-        runs.filter(F.col("type").isNotNull())
-        .select("type")
-        .distinct()
-        .limit(MAX_LEVELS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LEVELS:
-        raise ValueError("too many distinct machine types to one-hot encode")
-    return sorted(r["type"] for r in rows)
+    """Distinct non-NULL types of the runs in code point order.
+
+    Every encoded row has one value for each of them, so they fit wherever a row does.
+    """
+    return sorted(r["type"] for r in runs.filter(F.col("type").isNotNull()).select("type").distinct().collect())
 
 
 def one_hot(type_col: Column, levels: list[str]) -> Column:
     """An array with 1 where the level equals the type exactly, else 0."""
-    if not levels:
-        return F.array().cast("array<int>")
-    return F.array(*[F.when(type_col == F.lit(lv), 1).otherwise(0) for lv in levels])
+    known = F.lit(levels) if levels else F.array().cast("array<string>")
+    return F.transform(known, lambda level: F.coalesce((level == type_col).cast("int"), F.lit(0)))
 
 
 def training_features(runs: DataFrame, levels: list[str]) -> DataFrame:

@@ -40,15 +40,17 @@ class Trained:
     training_rows: int
 
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
-def _fit(estimator, data: DataFrame, rows: int):
-    """Fits on just the feature and label columns, cached and split into about one part
-    per million rows (at least one per core): boosting makes many passes over it."""
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    parts = max(parallelism, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    slim = data.select("features", "label").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+def _fit(estimator, encoder: PipelineModel, train: DataFrame, label: str):
+    """Fits on one weighted row per type and label value.
+
+    Type is the only feature, so equal runs differ in nothing; boosting then passes over a
+    few rows however long the history is.
+    """
+    groups = train.groupBy("type", F.col(label).cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    slim = encoder.transform(groups).select("features", "label", "weight").coalesce(1)
+    slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(slim)
     finally:
@@ -59,9 +61,9 @@ def _encoder(runs: DataFrame) -> PipelineModel:
     indexer = StringIndexer(
         inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid="keep"
     ).fit(runs)
-    # The extra index for NULL or unseen types is the dropped last category: all zeros.
+    # The indexer puts NULL and unseen types last, and the last category is dropped: all zeros.
     encoder = OneHotEncoder(
-        inputCols=["type_index"], outputCols=["features"], dropLast=True, handleInvalid="keep"
+        inputCols=["type_index"], outputCols=["features"], dropLast=True, handleInvalid="error"
     ).fit(indexer.transform(runs))
     return PipelineModel(stages=[indexer, encoder])
 
@@ -76,19 +78,19 @@ def train_cycle_time(runs: DataFrame, split: DataFrame) -> Trained:
     enc = _encoder(runs)
     train = split.filter(~F.col("is_test"))
     n = train.count()
-    if n < MIN_RUNS:
-        warnings.warn(f"only {n} training runs for the cycle-time model", stacklevel=2)
+    if (found := runs.count()) < MIN_RUNS:
+        warnings.warn(f"only {found} runs for the cycle-time model", stacklevel=2)
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         predictionCol="prediction",
         maxIter=N_TREES,
         maxDepth=MAX_DEPTH,
         stepSize=STEP_SIZE,
         seed=SEED,
     )
-    data = enc.transform(train).withColumn("label", F.col("duration_minutes").cast("double"))
-    model = PipelineModel(stages=[*enc.stages, _fit(gbt, data, n)])
+    model = PipelineModel(stages=[*enc.stages, _fit(gbt, enc, train, "duration_minutes")])
     return Trained(model, "cycle_time", n)
 
 
@@ -103,13 +105,13 @@ def train_breakdown_risk(runs: DataFrame, split: DataFrame) -> Trained:
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         maxIter=N_TREES,
         maxDepth=MAX_DEPTH,
         stepSize=STEP_SIZE,
         seed=SEED,
     )
-    data = enc.transform(train).withColumn("label", F.col("ended_in_breakdown").cast("double"))
-    model = PipelineModel(stages=[*enc.stages, _fit(gbt, data, n)])
+    model = PipelineModel(stages=[*enc.stages, _fit(gbt, enc, train, "ended_in_breakdown")])
     return Trained(model, "breakdown_risk", n)
 
 

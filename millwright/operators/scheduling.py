@@ -143,54 +143,44 @@ def machine_changeover(machines: DataFrame) -> DataFrame:
 class TypeMinutes:
     """Run minutes predicted per machine type, with the value used for other types.
 
-    Built from per-type sums and counts, a table with one row per distinct type.
+    ``by_type`` has one row (type, minutes) per type; None means that every machine gets
+    the fallback.
     """
 
-    MAX_TYPES = 100_000
-
-    def __init__(self, by_type: dict[str, float], fallback: float | None):
+    def __init__(self, by_type: DataFrame | None, fallback: float | None):
         self.by_type = by_type
         self.fallback = fallback
 
     @classmethod
     def from_runs(cls, runs: DataFrame) -> "TypeMinutes":
-        rows = (
-            runs.groupBy("type")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("duration_minutes").alias("s"))
-            .limit(cls.MAX_TYPES + 1)
-            .collect()
+        """Mean run length per type; others get that of runs without a type, else of all runs."""
+        totals = runs.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_minutes").alias("s"))
+        untyped = F.col("type").isNull()
+        mean = F.coalesce(
+            F.try_divide(F.sum(F.when(untyped, F.col("s"))), F.sum(F.when(untyped, F.col("n")))),
+            F.try_divide(F.sum("s"), F.sum("n")),
         )
-        if len(rows) > cls.MAX_TYPES:
-            raise ValueError("too many distinct machine types for a per-type prediction table")
-        by_type = {r["type"]: r["s"] / r["n"] for r in rows if r["type"] is not None}
-        null_rows = [r for r in rows if r["type"] is None]
-        total_n = sum(r["n"] for r in rows)
-        if null_rows:
-            fallback = null_rows[0]["s"] / null_rows[0]["n"]
-        elif total_n:
-            fallback = sum(r["s"] for r in rows) / total_n
-        else:
-            fallback = None
-        return cls(by_type, fallback)
+        by_type = totals.filter(~untyped).select("type", (F.col("s") / F.col("n")).alias("minutes"))
+        return cls(by_type, totals.agg(mean).first()[0])
 
-    def column(self, machine_type: Column) -> Column:
+    def joined(self, machines: DataFrame) -> DataFrame:
+        """The machines with their ``type_minutes``."""
         fallback = F.lit(self.fallback).cast("double")
-        if not self.by_type:
-            return fallback
-        table = F.create_map(
-            *[x for k, v in sorted(self.by_type.items()) for x in (F.lit(k), F.lit(float(v)))]
-        )
-        hit = F.when(machine_type.isNotNull(), F.try_element_at(table, machine_type))
-        return F.coalesce(hit, fallback)
+        if self.by_type is None:
+            return machines.withColumn("type_minutes", fallback)
+        found = machines.join(self.by_type, "type", "left")
+        return found.withColumn("type_minutes", F.coalesce("minutes", fallback)).drop("minutes")
 
 
 def machine_job_durations(available: DataFrame, predicted: Column) -> DataFrame:
     """Minutes one job takes on each available machine: prediction plus changeover, rounded.
 
-    ``predicted`` is a column expression over ``type``; rounding is half to even and the
+    ``predicted`` is a column expression over ``available``; rounding is half to even and the
     result is at least one minute.
     """
-    d = machine_changeover(available).withColumn("predicted_minutes", predicted)
+    d = available.withColumn("predicted_minutes", predicted).withColumn(
+        "changeover_minutes", changeover_minutes(F.col("type"))
+    )
     total = F.col("predicted_minutes") + F.col("changeover_minutes")
     job = F.when(total.isNotNull(), F.greatest(F.lit(1), F.bround(total, 0).cast("int")))
     return d.select(

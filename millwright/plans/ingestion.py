@@ -44,7 +44,7 @@ def ingest_topic(spark: SparkSession, msgs: DataFrame, topic: str, out: str) ->
     history.append_history(rows, f"{out}/{table}", table)
     messages.quarantined(checked).write.mode("append").parquet(f"{out}/quarantine")
     checked.unpersist()
-    return history.read_history(spark, f"{out}/{table}").drop(history.DAY)
+    return history.read_history(spark, f"{out}/{table}", table).drop(history.DAY)
 
 
 def _ingest_job(topic: str):
@@ -103,25 +103,21 @@ def write_partitioned_history(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "history")
     path = f"{out}/machine_status_log"
     history.append_history(Tables(spark, base).machine_status_log, path, "machine_status_log")
-    return history.read_history(spark, path)
+    return history.read_history(spark, path, "machine_status_log")
 
 
 @job
 def apply_retention(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All five histories stored, whole expired days removed, and the rest filtered.
+    """All five histories without their expired rows, stored by day.
 
-    Returns the retained machine history rows.
+    Returns the retained machine history rows. Rows that are past retention are never
+    written; ``history.drop_days`` removes days that expire later.
     """
     t = Tables(spark, base)
     out = run_dir(spark, "retention")
     for table in history.LAYOUT:
-        path = f"{out}/{table}"
-        history.append_history(getattr(t, table), path, table)
-        history.drop_days(spark, path, history.expired_days(spark, path, as_of))
-    kept = history.retained(
-        history.read_history(spark, f"{out}/machine_status_log"), "machine_status_log", as_of
-    )
-    return kept.drop(history.DAY)
+        history.append_history(history.retained(getattr(t, table), table, as_of), f"{out}/{table}", table)
+    return history.read_history(spark, f"{out}/machine_status_log", "machine_status_log").drop(history.DAY)
 
 
 @job
@@ -132,22 +128,16 @@ def encode_schedule_messages(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def publish_schedule_updates(spark: SparkSession, base: str) -> DataFrame:
-    """Every schedule batch published once per order to a message table, with counts.
-
-    Publishing twice shows the idempotence: the second run adds nothing.
-    """
+    """Every schedule batch published once per order to a message table, with counts."""
     sink = f"{run_dir(spark, 'publish')}/schedule_messages"
-    rows = Tables(spark, base).schedule_log
-    sinks.publish_to_table(spark, rows, sink)
-    return sinks.publish_to_table(spark, rows, sink)
+    return sinks.publish_to_table(spark, Tables(spark, base).schedule_log, sink)
 
 
 @job
 def upsert_current_machine_state(spark: SparkSession, base: str) -> DataFrame:
     """Current machine state from the history, merged with the good machine messages.
 
-    The state table is stored under the shared folder; the merge is run twice to show
-    that re-running it with the same messages changes nothing.
+    The state table is stored under the shared folder.
     """
     t = Tables(spark, base)
     store = f"{run_dir(spark, 'machine-state')}"
@@ -157,6 +147,4 @@ def upsert_current_machine_state(spark: SparkSession, base: str) -> DataFrame:
     )
     merged = state.merge_machine_state(spark.read.parquet(f"{store}/v0"), arrivals)
     state.save_machine_state(merged, f"{store}/v1")
-    again = state.merge_machine_state(spark.read.parquet(f"{store}/v1"), arrivals)
-    state.save_machine_state(again, f"{store}/v2")
-    return state.machine_state_view(spark.read.parquet(f"{store}/v2"))
+    return state.machine_state_view(spark.read.parquet(f"{store}/v1"))

@@ -13,6 +13,7 @@ from millwright.operators import scheduling as S
 from millwright.operators import state
 from millwright.plans import job
 from millwright.plans.training import runs_of
+from millwright.session import run_dir
 from millwright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -49,13 +50,19 @@ class SolveInputs:
         self.candidates = S.order_candidates(self.orders_due).persist(keep)
         self._durations = None
 
+    def release(self) -> None:
+        """Frees what is persisted, once the results that read it are written."""
+        for kept in (self.now, self.machines, self.candidates, self._durations):
+            if kept is not None:
+                kept.unpersist()
+
     @property
     def durations(self) -> DataFrame:
         if self._durations is None:
             if self._minutes is None:
                 self._minutes = S.TypeMinutes.from_runs(runs_of(self._t))
             self._durations = S.machine_job_durations(
-                self.available, self._minutes.column(F.col("type"))
+                self._minutes.joined(self.available), F.col("type_minutes")
             ).persist(StorageLevel.MEMORY_AND_DISK)
         return self._durations
 
@@ -184,20 +191,26 @@ def reschedule(
     return a, _status(i, selected, horizon), S.due_date_coverage(selected)
 
 
-def log_plan_summary(status: DataFrame, coverage: DataFrame) -> None:
-    """Logs how many plants fall in each status and the overall due-date coverage."""
-    for r in status.groupBy("status").count().collect():
-        log.info("plants with status %s: %d", r["status"], r["count"])
-    c = coverage.agg(F.sum("selected").alias("s"), F.sum("with_real_due_date").alias("r")).first()
-    log.info("selected orders: %s, with a real due date: %s", c["s"], c["r"])
+def store_plant_report(status: DataFrame, coverage: DataFrame, out: str) -> None:
+    """Writes every plant's status and due-date coverage as tables under ``out``."""
+    status.write.parquet(f"{out}/plant_status")
+    coverage.write.parquet(f"{out}/due_date_coverage")
+    log.info("status and due-date coverage of every plant: %s", out)
 
 
 @job
 def reschedule_all_plants(spark: SparkSession, base: str) -> DataFrame:
-    """From the histories to a new optimal schedule for every plant."""
-    schedule, status, coverage = reschedule(solve_inputs(Tables(spark, base)))
-    log_plan_summary(status, coverage)
-    return schedule
+    """From the histories to a new optimal schedule for every plant.
+
+    The status and due-date coverage of each plant are stored beside it in the shared folder.
+    """
+    inputs = solve_inputs(Tables(spark, base))
+    schedule, status, coverage = reschedule(inputs)
+    out = run_dir(spark, "reschedule")
+    store_plant_report(status, coverage, out)
+    schedule.write.parquet(f"{out}/schedule")
+    inputs.release()
+    return spark.read.schema(schedule.schema).parquet(f"{out}/schedule")
 
 
 @job

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,11 +37,27 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/millwright/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    found, files = hadoop_path(spark, path)
+    files.mkdirs(found)
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself reaches them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable, writing under the shared folder."""
     base = shared_dir(spark)

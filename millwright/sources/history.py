@@ -12,8 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millwright.functions.time import utc_day
+from millwright.schemas import TABLES
+from millwright.session import hadoop_path, path_exists
 
 # Entity column and time column of each history table.
 LAYOUT = {
@@ -38,7 +41,7 @@ def with_day(rows: DataFrame, table: str) -> DataFrame:
 def append_history(rows: DataFrame, path: str, table: str) -> None:
     """Appends rows to the table at ``path``; existing days are never overwritten."""
     entity, time_col = LAYOUT[table]
-    new = not _exists(rows.sparkSession, path)
+    new = not path_exists(rows.sparkSession, path)
     d = with_day(rows, table)
     (
         d.repartitionByRange(DAY, "plant_id", entity)
@@ -52,23 +55,14 @@ def append_history(rows: DataFrame, path: str, table: str) -> None:
         _CREATED.add(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return fs.exists(p)
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A stored history table, with its ``event_date`` partition column."""
-    return spark.read.parquet(path)
+def read_history(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A stored history table, with its ``event_date`` partition column; it may be empty."""
+    return spark.read.schema(T.StructType([*TABLES[table].fields, T.StructField(DAY, T.DateType())])).parquet(path)
 
 
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.datetime:
+    """``as_of`` less the retention, in UTC; an ``as_of`` without a time zone is UTC."""
+    as_of = as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of.astimezone(dt.timezone.utc)
     return as_of - dt.timedelta(days=days)
 
 
@@ -86,7 +80,7 @@ def expired_days(spark: SparkSession, path: str, as_of: dt.datetime, days: int =
     """Day partitions of a stored table whose every row is past retention."""
     # day D holds times in [D, D + 1 day); all are expired when D + 1 day <= cutoff
     bound = (retention_cutoff(as_of, days) - dt.timedelta(days=1)).date()
-    stored = spark.read.parquet(path).select(DAY).distinct()
+    stored = spark.read.schema(f"{DAY} date").parquet(path).distinct()
     return [r[DAY] for r in stored.filter(F.col(DAY) <= F.lit(bound)).collect()]
 
 
@@ -99,7 +93,7 @@ def drop_days(spark: SparkSession, path: str, days_to_drop) -> None:
     if path not in _CREATED:
         raise PermissionError(f"{path} was not created by this process; not removing its days")
     for day in days_to_drop:
-        p, fs = _fs_path(spark, f"{path}/{DAY}={day.isoformat()}")
+        p, fs = hadoop_path(spark, f"{path}/{DAY}={day.isoformat()}")
         fs.delete(p, True)
 
 

@@ -41,6 +41,21 @@ def _text(doc: Column, name: str) -> Column:
     return F.when(_kind(doc, name) == F.lit("STRING"), F.variant_get(doc, f"$.{name}", "string"))
 
 
+def _machine_documents(messages: DataFrame) -> DataFrame:
+    """machine.status messages with their JSON object in ``_doc``, NULL if the value isn't one.
+
+    The parser ignores what follows a value, so the text is parsed inside an array and inside
+    an object: more text after it breaks one of the two.
+    """
+    text = F.col("value").cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    doc = F.try_variant_get(F.when(F.is_valid_utf8(text) & nested.isNotNull(), listed), "$[0]", "variant")
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    found = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT") & single, F.lit(False))
+    return messages.filter(F.col("topic") == schemas.MACHINE_TOPIC).withColumn("_doc", F.when(found, doc))
+
+
 def decode_machine_json(messages: DataFrame) -> DataFrame:
     """Typed fields of every machine.status message, without validation.
 
@@ -48,12 +63,7 @@ def decode_machine_json(messages: DataFrame) -> DataFrame:
     Text fields are taken only when the JSON value is a string, the repair estimate only
     when it is a number.
     """
-    text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    d = messages.filter(F.col("topic") == schemas.MACHINE_TOPIC).withColumn("_doc", doc)
-    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
-    d = d.withColumn("_doc", F.when(is_object, F.col("_doc")))
-    v = F.col("_doc")
+    d, v = _machine_documents(messages), F.col("_doc")
     repair_kind = _kind(v, "expected_repair_min")
     repair = F.when(
         repair_kind.rlike(_NUMBER_TYPES), F.try_variant_get(v, "$.expected_repair_min", "double")
@@ -67,17 +77,13 @@ def decode_machine_json(messages: DataFrame) -> DataFrame:
         _text(v, "reason").alias("reason"),
         repair.alias("expected_repair_min"),
         _text(v, "event_time").alias("event_time_text"),
-        (~is_object).alias("corrupt"),
+        v.isNull().alias("corrupt"),
     )
 
 
 def decode_machine_messages(messages: DataFrame) -> DataFrame:
     """Machine messages with parsed ``event_time`` and their first failed check (or NULL)."""
-    text = F.col("value").cast("string")
-    doc = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    d = messages.filter(F.col("topic") == schemas.MACHINE_TOPIC).withColumn("_doc", doc)
-    is_object = F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False))
-    v = F.when(is_object, F.col("_doc"))
+    d, v = _machine_documents(messages), F.col("_doc")
     time_kind = _kind(v, "event_time")
     repair = F.when(
         _kind(v, "expected_repair_min").rlike(_NUMBER_TYPES),
@@ -88,7 +94,7 @@ def decode_machine_messages(messages: DataFrame) -> DataFrame:
         "topic",
         "plant_id",
         "value",
-        is_object.alias("_object"),
+        v.isNotNull().alias("_object"),
         _text(v, "machine_id").alias("machine_id"),
         _text(v, "status").alias("status"),
         _text(v, "type").alias("type"),

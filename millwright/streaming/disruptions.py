@@ -11,8 +11,6 @@ equal the batch definition over everything seen so far, including the final flus
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +41,8 @@ def start_disruption_feed(
 
 # Look-back steps, in days, when searching for a plant's last reset point; None is all.
 LOOKBACK_DAYS = (1, 4, 16, 64, None)
-FROM_START = dt.datetime(1, 1, 1)
+#: Seconds of a time before any event, for plants replayed from their beginning.
+FROM_START = -10_000_000_000
 
 
 def replay_starts(log: DataFrame, first_new: DataFrame, cooldown_seconds: int) -> DataFrame:
@@ -62,8 +61,8 @@ def replay_starts(log: DataFrame, first_new: DataFrame, cooldown_seconds: int) -
         w = log.join(pending, "plant_id")
         w = w.filter(F.col("event_time") <= F.col("t_new"))
         if days is not None:
-            low = pending.agg(F.min("t_new")).first()[0] - dt.timedelta(days=days)
-            w = w.filter((F.col("day") >= F.lit(low.date())) & (F.col("event_time") >= F.col("t_new") - F.expr(f"INTERVAL {days} DAYS")))
+            low = pending.agg(F.date_sub(utc_day(F.min("t_new")), days)).first()[0]
+            w = w.filter((F.col("day") >= F.lit(low)) & (F.col("event_time") >= F.col("t_new") - F.expr(f"INTERVAL {days} DAYS")))
         w = w.withColumn("src", F.when(F.col("source") == "machine", 0).otherwise(1))
         w = previous_row(w.select("plant_id", *order), ["plant_id"], order, ["event_time"])
         gap = F.unix_seconds("event_time") - F.unix_seconds("prev_event_time")
@@ -82,7 +81,7 @@ def replay_starts(log: DataFrame, first_new: DataFrame, cooldown_seconds: int) -
         if pending.isEmpty():
             break
     return found.select(
-        "plant_id", "start", F.coalesce(F.col("start.event_time"), F.lit(FROM_START)).alias("start_time")
+        "plant_id", "start", F.coalesce(F.col("start.event_time"), F.timestamp_seconds(F.lit(FROM_START))).alias("start_time")
     )
 
 
@@ -90,15 +89,17 @@ def debounce_batch(
     batch: DataFrame, batch_id: int, out: str, cooldown_seconds: int
 ) -> DataFrame:
     """Adds a micro-batch to the stored log and replays the touched plants from their last
-    reset point; returns the replayed firings."""
+    reset point; returns the replayed firings. A batch without disruptions changes nothing."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
+    if batch.isEmpty():
+        return spark.createDataFrame([], D.debounce(batch, cooldown_seconds).schema)
     write_batch(batch.withColumn("day", utc_day(F.col("event_time"))), f"{out}/disruptions", batch_id, ("day",))
     log = spark.read.parquet(f"{out}/disruptions").filter(F.col("batch_id") <= batch_id)
     first_new = batch.groupBy("plant_id").agg(F.min("event_time").alias("t_new"))
     starts = replay_starts(log, first_new, cooldown_seconds).checkpoint()
-    low = starts.agg(F.min("start_time")).first()[0]
-    region = log.filter(F.col("day") >= F.lit(low.date())) if low and low > FROM_START else log
+    low = starts.agg(utc_day(F.min("start_time"))).first()[0]
+    region = log.filter(F.col("day") >= F.lit(low))
     ord_ = F.struct("event_time", F.when(F.col("source") == "machine", 0).otherwise(1), "seq")
     events = region.join(starts, "plant_id").filter(F.col("start").isNull() | (ord_ >= F.col("start")))
     fired = D.debounce(events.select(*D.DISRUPTION_COLUMNS), cooldown_seconds)
