@@ -9,6 +9,7 @@ text is described by how strongly its words resemble a small set of landmark wor
 from __future__ import annotations
 
 import unicodedata
+from string import ascii_letters, ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ UNRELATED = 0.5
 CACHED_WORDS = 400_000
 #: Digits that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457", "oieast")
+NUMBERS = bytes.maketrans(ascii_letters.encode(), bytes(range(1, 27)) * 2)
+NO_LETTERS = bytes(set(range(128)) - set(ascii_letters.encode()))
 
 
 def letters(word: str) -> bytes:
@@ -41,7 +44,9 @@ def letters(word: str) -> bytes:
         word = "".join(c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c))
     if not word.isalpha() and not word.isdigit():
         word = word.translate(DISGUISES)
-    return bytes([31, *(ord(c) - 96 if "a" <= c <= "z" else 27 + ord(c) % 4 for c in word.lower() if c.isalpha())])
+    if word.isascii():
+        return b"\x1f" + word.encode().translate(NUMBERS, NO_LETTERS)
+    return bytes([31, *(ord(c) - 96 if c in ascii_lowercase else 27 + ord(c) % 4 for c in word.lower() if c.isalpha())])
 
 
 def windows(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,20 +96,22 @@ class Kernel:
 
 
 class Readings(dict):
-    """Landmark similarities by word; None for a word that resembles no landmark."""
+    """Landmark similarities by a word's ``letters``; None where it resembles no landmark."""
 
     def __init__(self, kernel: Kernel):
         self.kernel = kernel
 
-    def learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self]
+    def of(self, words: list[str]) -> list[np.ndarray | None]:
+        spelled = [letters(w) for w in words]
+        new = list({s for s in spelled if s not in self})
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-            new = words
+            new = list(set(spelled))
         for start in range(0, len(new), 4096):
             part = new[start : start + 4096]
-            for word, row in zip(part, self.kernel([letters(w) for w in part])):
-                self[word] = row if row.any() else None
+            found = self.kernel(part)
+            self.update((s, row if hit else None) for s, row, hit in zip(part, found, found.any(axis=1)))
+        return [self[s] for s in spelled]
 
 
 def spaced_words(words: Words) -> list[tuple[int, str]]:
@@ -124,8 +131,7 @@ def describe(texts: pa.Array, readings: Readings) -> np.ndarray:
     """For each text and landmark the total similarity and that for a hundred words, as logarithms."""
     words = split_words(texts)
     spaced = spaced_words(words)
-    readings.learn(words.vocabulary)
-    known = [readings[w] for w in words.vocabulary]
+    known = readings.of(words.vocabulary)
     hit = np.array([k is not None for k in known] or [False])
     at = np.flatnonzero(hit[words.codes])
     total = np.zeros((len(texts), readings.kernel.table.shape[1]))
