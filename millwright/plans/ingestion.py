@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,6 +121,19 @@ def apply_retention(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT
     return history.read_history(spark, f"{out}/machine_status_log", "machine_status_log").drop(history.DAY)
 
 
+@job
+def compact_histories(spark: SparkSession, base: str) -> DataFrame:
+    """All five histories stored anew by day with every event once; what each day held."""
+    t = Tables(spark, base)
+    out = run_dir(spark, "compacted")
+    reports = []
+    for table in history.LAYOUT:
+        rows, path = getattr(t, table), f"{out}/{table}"
+        history.append_history(history.compacted(rows, table), path, table)
+        reports.append(history.compaction_report(rows, history.read_history(spark, path, table), table))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
 @job
 def encode_schedule_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every schedule row as a keyed, framed Avro message."""

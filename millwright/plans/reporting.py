@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import reports, state
+from millwright.operators import disruptions, performance, reports, state
 from millwright.plans import job
 from millwright.sources.tables import Tables
 
@@ -138,3 +138,31 @@ def operator_availability_by_shift(spark: SparkSession, base: str) -> DataFrame:
 def machine_downtime_by_reason(spark: SparkSession, base: str) -> DataFrame:
     """Breakdowns and expected repair minutes per plant and reason."""
     return reports.machine_downtime_by_reason(Tables(spark, base).machine_status_log)
+
+
+@job
+def order_lead_times(spark: SparkSession, base: str) -> DataFrame:
+    """How long orders take from queued to complete, per plant and priority."""
+    return performance.order_lead_times(Tables(spark, base).order_status_log)
+
+
+@job
+def machine_time_use(spark: SparkSession, base: str) -> DataFrame:
+    """Running, idle and down minutes of every machine and UTC day."""
+    t = Tables(spark, base)
+    return performance.machine_time_use(t.machine_status_log, _clock(t))
+
+
+@job
+def schedule_adherence(spark: SparkSession, base: str) -> DataFrame:
+    """Whether completed orders kept to their last published schedule."""
+    t = Tables(spark, base)
+    return performance.schedule_adherence(t.schedule_log, t.order_status_log)
+
+
+@job
+def disruption_response(spark: SparkSession, base: str) -> DataFrame:
+    """How long disruptions waited for a new schedule, and how many got none."""
+    t = Tables(spark, base)
+    found = disruptions.detect_disruptions(t.machine_status_log, t.material_log)
+    return performance.disruption_response(found, t.schedule_log)

@@ -60,6 +60,31 @@ def read_history(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(T.StructType([*TABLES[table].fields, T.StructField(DAY, T.DateType())])).parquet(path)
 
 
+def compacted(history: DataFrame, table: str) -> DataFrame:
+    """Each event once, as its stored row with the lowest ``seq``.
+
+    Rows that differ only in ``ingested_at`` and ``seq`` are one event; NULL equals NULL.
+    """
+    names = TABLES[table].names
+    event = [c for c in names if c not in ("ingested_at", "seq")]
+    first = history.groupBy(*event).agg(F.min(F.struct("seq", "ingested_at")).alias("_first"))
+    return first.select(*event, "_first.*").select(*names)
+
+
+def compaction_report(history: DataFrame, kept: DataFrame, table: str) -> DataFrame:
+    """Rows stored on each UTC day, split into events kept, replays and rows stored twice."""
+    stored = with_day(history, table).groupBy(DAY, "seq").agg(F.count("*").alias("rows"))
+    stored = stored.groupBy(DAY).agg(F.sum("rows").alias("stored_rows"), F.count("*").alias("_distinct"))
+    return stored.join(kept.groupBy(DAY).agg(F.count("*").alias("events")), DAY).select(
+        F.lit(table).alias("table_name"),
+        DAY,
+        "stored_rows",
+        (F.col("stored_rows") - F.col("_distinct")).alias("copies"),
+        (F.col("_distinct") - F.col("events")).alias("replays"),
+        "events",
+    )
+
+
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.datetime:
     """``as_of`` less the retention, in UTC; an ``as_of`` without a time zone is UTC."""
     as_of = as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of.astimezone(dt.timezone.utc)
@@ -110,3 +135,14 @@ SELECT plant_id, machine_id, status, type, reason, expected_repair_min, event_ti
 FROM machine_status_log
 WHERE event_time + INTERVAL 90 DAY > TIMESTAMPTZ '2026-08-29 00:00:00+00'
 """
+
+COMPACTION_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}', timezone('UTC', {time})::DATE AS day, count(*), count(*) - count(DISTINCT seq),
+       count(DISTINCT seq) - count(DISTINCT event), count(DISTINCT event)
+FROM (SELECT seq, {time}, row({", ".join(c for c in TABLES[table].names if c not in ("ingested_at", "seq"))}) AS event
+      FROM {table})
+GROUP BY day
+"""
+    for table, (_, time) in LAYOUT.items()
+)

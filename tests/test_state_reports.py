@@ -2,8 +2,9 @@
 
 import pytest
 
-from millwright.operators import reports, runs, state
-from millwright.plans import reporting, training
+from millwright.operators import performance, reports, runs, state
+from millwright.plans import ingestion, reporting, training
+from millwright.sources import history
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -26,6 +27,11 @@ CASES = [
     (reporting.audit_schedule, reports.AUDIT_SCHEDULE_SQL, False),
     (reporting.operator_availability_by_shift, reports.OPERATOR_AVAILABILITY_BY_SHIFT_SQL, False),
     (reporting.machine_downtime_by_reason, reports.MACHINE_DOWNTIME_BY_REASON_SQL, False),
+    (reporting.order_lead_times, performance.ORDER_LEAD_TIMES_SQL, False),
+    (reporting.machine_time_use, performance.MACHINE_TIME_USE_SQL, False),
+    (reporting.schedule_adherence, performance.SCHEDULE_ADHERENCE_SQL, False),
+    (reporting.disruption_response, performance.DISRUPTION_RESPONSE_SQL, False),
+    (ingestion.compact_histories, history.COMPACTION_REPORT_SQL, False),
     (training.status_transitions, runs.STATUS_TRANSITIONS_SQL, False),
     (training.machine_runs, runs.MACHINE_RUNS_SQL, False),
     (training.training_profile, runs.TRAINING_PROFILE_SQL, False),
