@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.functions.time import utc_day
 from millwright.operators import features as FE
 from millwright.operators import models as M
 from millwright.operators import state
@@ -17,6 +18,7 @@ from millwright.plans.training import runs_of
 from millwright.session import run_dir, shared_dir
 from millwright.sources.tables import Tables
 
+TRAINED_UNTIL = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
 REPORT_SCHEMA = (
     "run_id string, recorded_at timestamp, experiment string, n_trees int, max_depth int, "
     "training_rows bigint, breakdown_count bigint, metric_name string, metric_value double"
@@ -185,3 +187,26 @@ def training_report(spark: SparkSession, base: str) -> DataFrame:
     )
     stored = spark.read.parquet(metrics_table(spark)).filter(F.col("run_id") == run_id)
     return stored.drop("run_id", "recorded_at")
+
+
+@job
+def monitor_cycle_time_model(
+    spark: SparkSession, base: str, trained_until: dt.datetime = TRAINED_UNTIL
+) -> DataFrame:
+    """Error of a saved cycle-time model on the runs that ended after its training, per day and type.
+
+    The model learns from all runs that ended before ``trained_until`` (a time with its zone)
+    and is then only loaded. Types that it never saw are predicted as a NULL type is.
+    """
+    runs = cached_runs(Tables(spark, base))
+    before = F.col("ended_at") < F.lit(trained_until)
+    past = runs.filter(before)
+    path = f"{run_dir(spark, 'models')}/cycle_time"
+    M.save(M.train_cycle_time(past, past.withColumn("is_test", F.lit(False))).model, path)
+    scored = M.predict_minutes(M.load(path), runs.filter(~before))
+    return scored.groupBy(utc_day(F.col("ended_at")).alias("ended_on"), "type").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("duration_minutes").alias("mean_minutes"),
+        F.first("predicted_minutes").alias("predicted_minutes"),
+        F.avg(F.abs(F.col("duration_minutes") - F.col("predicted_minutes"))).alias("mae"),
+    )

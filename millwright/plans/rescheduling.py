@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millwright.operators import disruptions as D
 from millwright.operators import scheduling as S
 from millwright.operators import state
+from millwright.operators.replay import replay_solves
 from millwright.plans import job
 from millwright.plans.training import runs_of
 from millwright.session import run_dir
@@ -234,6 +235,18 @@ def schedule_update_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+@job
+def replay_trigger_solves(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of every reschedule trigger in the history, from the plant's state at that moment."""
+    t = Tables(spark, base)
+    fired = D.debounce(D.detect_disruptions(t.machine_status_log, t.material_log))
+    path = f"{run_dir(spark, 'replay')}/triggers"
+    fired.write.parquet(path)
+    fired = spark.read.schema(fired.schema).parquet(path)
+    minutes = S.TypeMinutes.from_runs(runs_of(t))
+    return replay_solves(fired, t.machine_status_log, t.order_status_log, t.material_log, minutes)
+
+
 @job
 def reschedule_scenarios(spark: SparkSession, base: str) -> DataFrame:
     """Every plant solved under each order cap and horizon of the what-if grid."""

@@ -31,3 +31,14 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+class PlantTables:
+    """The tables of a folder restricted to some plants (a semi-join on plant_id)."""
+
+    def __init__(self, tables: Tables, plants: DataFrame):
+        self._t = tables
+        self._plants = plants
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return getattr(self._t, name).join(self._plants, "plant_id", "left_semi")

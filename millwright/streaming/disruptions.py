@@ -11,6 +11,8 @@ equal the batch definition over everything seen so far, including the final flus
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millwright.functions.sequence import previous_row
 from millwright.functions.time import utc_day
 from millwright.operators import disruptions as D
-from millwright.session import ensure_checkpoint_dir
+from millwright.session import ensure_checkpoint_dir, path_exists
 from millwright.streaming.sources import write_batch
 
 
@@ -27,6 +29,15 @@ def disruption_stream(machine_stream: DataFrame, material_stream: DataFrame) ->
     return D.detect_disruptions(machine_stream, material_stream)
 
 
+def arriving_since(stream: DataFrame, started_at: dt.datetime) -> DataFrame:
+    """The rows of a log's stream that were stored at ``started_at`` (a time with its zone) or later.
+
+    A feed that starts with today's data skips the history this way. The time must stay the
+    same when the feed restarts: its checkpoint then tells which of these rows were read.
+    """
+    return stream.filter(F.col("ingested_at") >= F.lit(started_at))
+
+
 def start_disruption_feed(
     feed: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -39,6 +50,7 @@ def start_disruption_feed(
     )
 
 
+TRIGGERS = "plant_id long, fired_at timestamp, events long, triggered_by string, trigger_detail string"
 # Look-back steps, in days, when searching for a plant's last reset point; None is all.
 LOOKBACK_DAYS = (1, 4, 16, 64, None)
 #: Seconds of a time before any event, for plants replayed from their beginning.
@@ -126,6 +138,8 @@ def start_debounce(
 def current_triggers(spark: SparkSession, out: str) -> DataFrame:
     """The triggers in force: a firing stands until a later replay of its plant starts at or
     before its time."""
+    if not path_exists(spark, f"{out}/firings"):
+        return spark.createDataFrame([], TRIGGERS)
     f = spark.read.parquet(f"{out}/firings")
     r = spark.read.parquet(f"{out}/replays")
     later = Window.partitionBy("plant_id").orderBy(F.col("batch_id").desc()).rowsBetween(

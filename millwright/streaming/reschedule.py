@@ -19,24 +19,13 @@ from millwright.operators import disruptions as D
 from millwright.operators import scheduling as S
 from millwright.plans import rescheduling as RS
 from millwright.session import path_exists
-from millwright.sources.tables import Tables
+from millwright.sources.tables import PlantTables, Tables
 from millwright.streaming.disruptions import debounce_batch
 from millwright.streaming.sources import write_batch
 
 log = logging.getLogger(__name__)
 
 
-class PlantTables:
-    """The tables of a folder restricted to some plants (a semi-join on plant_id)."""
-
-    def __init__(self, tables: Tables, plants: DataFrame):
-        self._t = tables
-        self._plants = plants
-
-    def __getattr__(self, name: str) -> DataFrame:
-        return getattr(self._t, name).join(self._plants, "plant_id", "left_semi")
-
-
 def new_triggers(fired: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Firings not seen in an earlier replay; ``newest`` marks the latest one of each plant."""
     if earlier is not None:
