@@ -1,16 +1,18 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of word pairs weighted by their counts. Each sample draws one pair and a
-level of its weight, by random numbers that depend on the pair alone; two texts draw the
-same with a probability equal to their generalised Jaccard similarity (the sum of the
-smaller weights over the sum of the larger ones).
+level of its weight, by random numbers that come from the pair's 64-bit hash alone; two
+texts draw the same with a probability equal to their generalised Jaccard similarity (the
+sum of the smaller weights over the sum of the larger ones), however long they are.
+
+A pair has gamma-distributed r and c and a uniform b for each sample, and the smallest
+c * exp(-r * (t - b + 1)) at its level t = floor(log(weight) / r + b) wins. With independent
+exponential numbers x, y and z, r = z + log(1 + y / x), c = x + y and b = z / r have just these
+distributions, and the value is x * exp(-r * t). So a pair that occurs once needs x only.
 """
 
 from __future__ import annotations
 
-from functools import cache
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,68 +24,76 @@ from xxhash import xxh64_intdigest
 from millwright.llm.batches import slices, split_words
 
 SAMPLES = 64
-SLOTS = 1 << 16
-#: Texts are handled in parts of this size, so that a part's samples fit a processor's cache.
+#: Texts are handled in parts of this size, and their pairs in blocks whose samples fit a processor's cache.
 PART_BYTES = 1 << 18
-
-
-class Draws(NamedTuple):
-    """Random numbers of each slot and sample: gamma-distributed r and c, uniform b."""
-
-    r: np.ndarray
-    log_c: np.ndarray
-    b: np.ndarray
-    once: np.ndarray
-
-    def level(self, slots: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level t of each weight and the value that the smallest of wins a sample."""
-        r, b = self.r[slots], self.b[slots]
-        t = np.floor(log_weight[:, None] / r + b)
-        return t, self.log_c[slots] - r * (t - b + 1)
-
-
-@cache
-def draws(seed: int = 11) -> Draws:
-    random = np.random.default_rng(seed)
-    shape = (SLOTS, SAMPLES)
-    r = random.gamma(2, 1, shape).astype(np.float32)
-    log_c = np.log(random.gamma(2, 1, shape)).astype(np.float32)
-    b = random.random(shape, np.float32)
-    return Draws(r, log_c, b, log_c - r * (1 - b))
+BLOCK = 1 << 10
+#: An odd factor for each sample, and those that mix the bits of a hash.
+FACTORS = np.random.default_rng(11).integers(0, 1 << 64, SAMPLES, np.uint64) | np.uint64(1)
+MIX, NEXT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+HALF = np.uint64(32)
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, slot and count of each distinct word pair; a lone word pairs with nothing."""
+    """Text number, hash and count of each distinct word pair; a lone word pairs with nothing."""
     words = split_words(texts)
-    hashes = np.array([xxh64_intdigest(w) for w in words.vocabulary] or [0], np.uint64)
-    rows, first = words.rows, hashes[words.codes]
-    second = np.roll(first, -1)
+    nothing = len(words.vocabulary)
+    hashes = np.array([*map(xxh64_intdigest, words.vocabulary), 0], np.uint64)
+    rows, second = words.rows, np.roll(words.codes, -1)
     last = np.zeros(len(rows), bool)
     last[words.starts[1:][np.diff(words.starts) > 0] - 1] = True
     alone = np.diff(words.starts)[rows] == 1
-    second[last] = 0
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xC2B2AE3D27D4EB4F)
-    slots = (mixed >> np.uint64(48)).astype(np.int64)
+    second[last] = nothing
     kept = ~last | alone
-    keys, counts = np.unique(rows[kept] * SLOTS + slots[kept], return_counts=True)
-    return keys // SLOTS, keys % SLOTS, counts
+    keys = (rows[kept] * (nothing + 1) + words.codes[kept]) * (nothing + 1) + second[kept]
+    keys, counts = np.unique(keys, return_counts=True)
+    keys, second = np.divmod(keys, nothing + 1)
+    rows, first = np.divmod(keys, nothing + 1)
+    return rows, (hashes[first] * MIX + hashes[second]) * NEXT, counts
+
+
+def mixed(hashes: np.ndarray, factor: np.ndarray | np.uint64) -> np.ndarray:
+    """Other evenly spread hashes; different ones stay different."""
+    out = hashes * factor
+    out ^= out >> HALF
+    out *= MIX
+    return out
+
+
+def exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers that grow with the hashes."""
+    return -np.log1p(-((hashes >> np.uint64(12)) + 0.5) * 2.0**-52)
+
+
+def heavier(drawn: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What pairs of higher counts draw instead of what they draw at a count of one.
+
+    The upper 40 bits order the draws, the others tell pairs and levels apart.
+    """
+    others = mixed(drawn, NEXT)
+    x, y, z = exponential(drawn), exponential(others), exponential(mixed(others, NEXT))
+    r = z + np.log1p(y / x)
+    level = np.floor((np.log(counts)[:, None] + z) / r)
+    order = (-np.expm1(-x * np.exp(-r * level)) * 2.0**40).astype(np.uint64)
+    named = mixed(drawn + level.astype(np.uint64) * NEXT, NEXT)
+    return np.where(level > 0, order << np.uint64(24) | named >> np.uint64(40), drawn)
 
 
 def samples(texts: pa.Array) -> np.ndarray:
     """Sixteen bits for each sample of each text; zeros where a text has no words."""
-    rows, slots, counts = word_pairs(texts)
-    out = np.zeros((len(texts), SAMPLES), np.uint16)
-    if not len(rows):
-        return out
-    drawn = draws()
-    values, level = drawn.once[slots], np.zeros((len(rows), SAMPLES), np.int64)
-    more = np.flatnonzero(counts > 1)
-    level[more], values[more] = drawn.level(slots[more], np.log(counts[more]).astype(np.float32))
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    owner = np.repeat(np.arange(len(starts)), np.diff([*starts, len(rows)]))
-    at, sample = np.nonzero(values == np.minimum.reduceat(values, starts, axis=0)[owner])
-    mixed = (slots[at] * 0x9E3779B1 + level[at, sample] * 0x85EBCA77 + 1) & 0xFFFFFFFF
-    out[rows[at], sample] = (mixed * 0xC2B2AE3D & 0xFFFFFFFF) >> 16
+    rows, hashes, counts = word_pairs(texts)
+    least = np.full((len(texts), SAMPLES), np.iinfo(np.uint64).max)
+    for start in range(0, len(rows), BLOCK):
+        block = slice(start, start + BLOCK)
+        drawn = mixed(hashes[block, None], FACTORS)
+        more = np.flatnonzero(counts[block] > 1)
+        if len(more):
+            drawn[more] = heavier(drawn[more], counts[block][more])
+        starts = np.flatnonzero(np.diff(rows[block], prepend=-1))
+        owners = rows[block][starts]
+        least[owners] = np.minimum(least[owners], np.minimum.reduceat(drawn, starts, axis=0))
+    out = np.zeros(least.shape, np.uint16)
+    found = np.unique(rows)
+    out[found] = mixed(least[found], NEXT) >> np.uint64(48)
     return out
 
 
