@@ -98,14 +98,19 @@ def rows(turns: pa.Table, part: int) -> pa.RecordBatch:
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the last conversation back until its end or until it fills a row."""
-    held, part = None, 0
+    """Keeps the last conversation back until its end or until it fills a row.
+
+    After a filled row, ``part`` is the next one of conversation ``filled``, if that goes on.
+    """
+    held, part, filled = None, 0, None
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             turns = pa.Table.from_batches([batch.slice(start, 2000)])
             if held is not None:
                 turns = pa.concat_tables([held, turns])
             ids = turns["conv_id"].to_pylist()
+            if held is None and ids[0] != filled:
+                part = 0
             last = len(ids) - 1
             while last and ids[last - 1] == ids[-1]:
                 last -= 1
@@ -115,12 +120,8 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = turns.slice(last)
             if held.nbytes > ROW_BYTES:
                 yield rows(held, part)
-                held, part = None, part + 1
-                continue
-        if held is None and part:
-            # the conversation may go on: its next turns continue at this part
-            continue
-    if held is not None and held.num_rows:
+                held, part, filled = None, part + 1, ids[-1]
+    if held is not None:
         yield rows(held, part)
 
 
