@@ -24,8 +24,9 @@ SHAPES = {
 WINDOW = 20
 #: A whole run of these characters that has a digit in it.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
-#: Least entropy in bits per character of a window, for hexadecimal strings and for all others.
-HEX_BITS, OTHER_BITS = 3.0, 3.8
+#: Least entropy in bits per character of a window, by character class: the first that fits a
+#: whole string counts. Fewer characters to draw from give a random key less entropy.
+CLASS_BITS = {"^(?i:[0-9a-f]+)$": 3.0, "^([0-9a-z]+|[0-9A-Z]+)$": 3.3, "": 3.8}
 #: Numbers, UUIDs, alphabets and placeholders.
 ALLOWED = (
     r"(?i)^[0-9_/+-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
@@ -119,6 +120,11 @@ def window_entropy(word: Column) -> Column:
     return F.aggregate(steps, first, step, lambda seen: F.log2(F.lit(float(WINDOW))) - seen["least"] / WINDOW)
 
 
+def least_entropy(word: Column) -> Column:
+    """The threshold of a string's character class."""
+    return F.coalesce(*(F.when(word.rlike(pattern), bits) for pattern, bits in CLASS_BITS.items()))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """Adds the secrets of each whole text: start, order of the kind, kind and end, sorted.
 
@@ -142,7 +148,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     suspicious = F.filter(
         matches(whole, CANDIDATE),
         lambda m: ~m["part"].rlike(ALLOWED)
-        & (window_entropy(m["part"]) >= F.when(m["part"].rlike("^(?i:[0-9a-f]+)$"), HEX_BITS).otherwise(OTHER_BITS)),
+        & (window_entropy(m["part"]) >= least_entropy(m["part"])),
     )
     every.append(spans(suspicious, "entropy", len(SHAPES)))
     return docs.withColumn(into, F.array_sort(F.concat(*every)))
