@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from millwright.llm.batches import slices, written
 
 SLICE_BYTES = 8 << 20
+#: Trie states with so many children have an area of their own.
+CROWDED = 16
 #: A trie holds at most so many phrases (some 100 MB); more of them are counted by a shuffle instead.
 TRIE_PHRASES = 2_000_000
 STOPS = ".,;:!?\n\x0b\x0c\r"
@@ -72,43 +74,70 @@ def read_texts(batches: Iterator[pa.RecordBatch], column: str, language: str) ->
 
 
 class Trie:
-    """A double-array trie: from state s, symbol x leads to ``base[s] + x`` if that belongs to s."""
+    """A double-array trie: from state s, digit x leads to ``base[s] + x`` if ``owner`` there is s.
+
+    Symbols are written with ``digits`` bytes each, so no state has more than 256 ways on.
+    """
 
     def __init__(self, phrases: np.ndarray, symbols: int):
         """``phrases``: different rows of symbols, all of one length; ``accepts`` has the row of a final state."""
+        self.digits = max(1, -(-(symbols - 1).bit_length() // 8))
         self.base, self.owner = np.zeros(1, np.int32), np.zeros(1, np.int32)  # the root owns itself
-        draw = np.random.default_rng(0)
         order = np.lexsort(phrases.T[::-1])
         phrases = phrases[order]
         states = np.zeros(len(phrases), np.int64)
-        for symbol in phrases.T:
+        for digit in (d for symbol in phrases.T for d in self.spell(symbol)):
             new = np.ones(len(phrases), bool)
-            new[1:] = (states[1:] != states[:-1]) | (symbol[1:] != symbol[:-1])
-            child, parent = symbol[new], states[new]
-            first = np.flatnonzero(np.diff(parent, prepend=-1))
-            counts = np.diff(first, append=len(parent))
-            # each level has an area of its own, three quarters of it empty
-            start, room = len(self.owner), 4 * len(child)
-            self.base = np.append(self.base, np.zeros(room + symbols, np.int32))
-            self.owner = np.append(self.owner, np.full(room + symbols, -1, np.int32))
-            for i in np.argsort(-counts, kind="stable"):
-                labels = child[first[i] : first[i] + counts[i]]
-                fits = np.empty(0, np.int64)
-                while not len(fits):
-                    tried = start + draw.integers(0, room, 16)
-                    fits = tried[(self.owner[tried[:, None] + labels] < 0).all(1)]
-                self.base[parent[first[i]]] = fits[0]
-                self.owner[fits[0] + labels] = parent[first[i]]
-            states = (self.base[parent] + child)[np.cumsum(new) - 1]
+            new[1:] = (states[1:] != states[:-1]) | (digit[1:] != digit[:-1])
+            states = self._grow(states[new], digit[new])[np.cumsum(new) - 1]
         self.accepts = np.full(len(self.owner), -1, np.int32)
         self.accepts[states] = order
 
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The next states; -1 where there is none, or the state or symbol was already -1."""
-        to = np.where((states < 0) | (symbols < 0), 0, self.base[states] + symbols)
-        to = np.where(to < len(self.owner), to, 0)
+    def spell(self, symbols: np.ndarray) -> list[np.ndarray]:
+        """The digits of each symbol, the highest first; -1 for no symbol."""
+        return [np.where(symbols < 0, -1, symbols >> 8 * i & 255) for i in reversed(range(self.digits))]
+
+    def _grow(self, parent: np.ndarray, digit: np.ndarray) -> np.ndarray:
+        """Finds a place for each child; children of one parent follow each other."""
+        first = np.flatnonzero(np.diff(parent, prepend=-1))
+        counts = np.diff(first, append=len(parent))
+        crowded = np.flatnonzero(counts >= CROWDED)
+        # parents of many children have an area of their own, the others share one that stays mostly empty
+        start, shared = len(self.owner), 4 * int(counts[counts < CROWDED].sum()) + 256
+        more = shared + 256 * len(crowded)
+        self.base = np.append(self.base, np.zeros(more, np.int32))
+        self.owner = np.append(self.owner, np.full(more, -1, np.int32))
+        self.base[parent[first[crowded]]] = start + shared + 256 * np.arange(len(crowded))
+        draw, taken = np.random.default_rng(0), np.zeros(shared, np.int32)
+        for count in range(CROWDED - 1, 0, -1):
+            open_ = first[counts == count]
+            while len(open_):
+                tried = draw.integers(0, shared - 255, len(open_))
+                places = tried[:, None] + digit[open_[:, None] + np.arange(count)]
+                free = (taken[places] == 0).all(1)
+                # where two parents want one place, the last to write there keeps it
+                names = np.arange(2, len(open_) + 2, dtype=np.int32)[:, None]
+                taken[places[free]] = names[free]
+                won = free & (taken[places] == names).all(1)
+                taken[places[free & ~won]] = 0
+                taken[places[won]] = 1
+                self.base[parent[open_[won]]] = start + tried[won]
+                open_ = open_[~won]
+        children = self.base[parent] + digit
+        self.owner[children] = parent
+        return children.astype(np.int64)
+
+    def step(self, states: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """The next states; -1 where there is none, or the state or digit was already -1."""
+        to = np.where((states < 0) | (digits < 0), 0, self.base[states] + digits)
         return np.where((to > 0) & (self.owner[to] == states), to, -1)
 
+    def read(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The states after one more symbol each."""
+        for digits in self.spell(symbols):
+            states = self.step(states, digits)
+        return states
+
 
 def count_words(docs: DataFrame, column: str = "text", language: str = "lang") -> DataFrame:
     """How often each word occurs in each language: ``lang``, ``phrase``, ``f``."""
@@ -123,17 +152,19 @@ def count_words(docs: DataFrame, column: str = "text", language: str = "lang") -
     return parts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def walk(trie: Trie, root: int, text: Text, symbols: np.ndarray, steps: int) -> np.ndarray:
-    """The phrase of ``steps`` words that starts at each position, by its row in the trie; -1 for none."""
-    states = trie.step(np.zeros(len(symbols), np.int64), np.full(len(symbols), root))
-    inside = np.ones(len(symbols), bool)
-    for k in range(steps):
-        there = max(0, len(symbols) - k)
-        moved = np.full(len(symbols), -1)
-        moved[:there] = trie.step(states[:there], symbols[k:])
-        states = np.where(inside, moved, -1)
-        inside[:there] &= text.joined[k:]
-        inside[there:] = False
+def walk(trie: Trie, language: int, text: Text, symbols: np.ndarray, steps: int) -> np.ndarray:
+    """The phrase of ``steps`` words that starts at each position, by its row in the trie; -1 for none.
+
+    ``symbols`` are those of the vocabulary.
+    """
+    root = trie.read(np.zeros(1, np.int64), np.array([language]))
+    states = trie.read(np.repeat(root, len(symbols)), symbols)[text.words]
+    symbols, inside = symbols[text.words], text.joined.copy()
+    for k in range(1, steps):
+        states = np.where(inside, states, -1)
+        here = np.flatnonzero(states >= 0)  # so far most positions have left the trie
+        states[here] = trie.read(states[here], symbols[here + k])
+        inside[: len(inside) - k] &= text.joined[k:]
     return np.where(states < 0, -1, trie.accepts[states])
 
 
@@ -158,7 +189,7 @@ def count_longer(
         for name, text in read_texts(batches, column, language):
             if name in languages:
                 found = pc.index_in(text.vocabulary, vocabulary)
-                symbols = pc.fill_null(pc.add(found, len(languages)), -1).to_numpy().astype(np.int64)[text.words]
+                symbols = pc.fill_null(pc.add(found, len(languages)), -1).to_numpy().astype(np.int64)
                 here = walk(trie, languages.index(name), text, symbols, size - 1)
                 after = np.append(here[1:], -1)[: len(here)]
                 safe = text.joined & (here >= 0) & (after >= 0)

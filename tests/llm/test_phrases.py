@@ -68,12 +68,12 @@ def test_empty_and_rare(spark):
 
 def test_trie_accepts_its_phrases_only():
     draw = np.random.default_rng(2)
-    known = np.unique(draw.integers(0, 40, (900, 3)), axis=0)
+    known = np.unique(np.concatenate((draw.integers(0, 40, (900, 3)), draw.integers(0, 70_000, (900, 3)))), axis=0)
     draw.shuffle(known)
-    trie = phrases.Trie(known, 40)
-    asked = np.array([[a, b, c] for a in range(40) for b in range(0, 40, 3) for c in range(-1, 40)])
+    trie = phrases.Trie(known, 70_000)
+    asked = np.array([[a, b, c] for a in range(40) for b in range(0, 40, 3) for c in range(-1, 40)] + known.tolist())
     states = np.zeros(len(asked), np.int64)
     for symbols in asked.T:
-        states = trie.step(states, symbols)
+        states = trie.read(states, symbols)
     rows = {tuple(k): i for i, k in enumerate(known.tolist())}
     assert [trie.accepts[s] if s >= 0 else -1 for s in states] == [rows.get(tuple(a), -1) for a in asked.tolist()]
