@@ -38,7 +38,9 @@ LEAST_USES = 8
 #: Replacing ends with a round that shortens the sequence by less than this share.
 LEAST_GAIN = 0.01
 #: Stretches of text that an encoder remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: The library needs some hundred bytes for each token of what it encodes at once.
+LEARNT_AT_ONCE = 20_000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -197,8 +199,9 @@ class Encoder:
         words = stretches.dictionary.to_pylist()
         if len(self.number) > REMEMBERED:
             self.forget()
-        if new := [w for w in words if w not in self.number]:
-            self.learn(new)
+        new = [w for w in words if w not in self.number]
+        for start in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new[start : start + LEARNT_AT_ONCE])
         numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         numbers = numbers[stretches.indices.to_numpy()]
         first, counts = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
