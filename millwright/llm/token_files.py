@@ -32,15 +32,17 @@ from millwright.llm.batches import slices
 from millwright.llm.bpe import read_tokenizer
 
 #: A block is closed after the document that brings it to so many tokens.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: A pair becomes a rule if it would replace at least so many places of its block.
 LEAST_USES = 8
 #: Replacing ends with a round that shortens the sequence by less than this share.
 LEAST_GAIN = 0.01
 #: Stretches of text that an encoder remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: The library needs some hundred bytes for each token of what it encodes at once.
-LEARNT_AT_ONCE = 20_000
+LEARNT_AT_ONCE = 5_000
+#: Bytes of text encoded at once, or one longer text.
+SLICE_BYTES = 1 << 20
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -266,7 +268,7 @@ def write_tokens(
                 columns.append(pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat))
             return pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 
-        for rows, texts in slices(batches, column):
+        for rows, texts in slices(batches, column, SLICE_BYTES):
             ids, counts = encoder.encode(texts)
             ids = np.insert(ids, np.cumsum(counts), end_id)
             counts = counts + 1
