@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.classification import GBTClassifier
@@ -44,11 +44,17 @@ def _fit(estimator, encoder: PipelineModel, train: DataFrame, label: str):
     """Fits on one weighted row per type and label value.
 
     Type is the only feature, so equal runs differ in nothing; boosting then passes over a
-    few rows however long the history is.
+    few rows however long the history is. Runs of a single type leave nothing to split, so
+    their mean is the model; without any run it predicts NULL.
     """
     groups = train.groupBy("type", F.col(label).cast("double").alias("label")).agg(
         F.count(F.lit(1)).cast("double").alias("weight")
     )
+    mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
+    kinds, mean = groups.agg(F.count_distinct(F.struct("type")), mean).first()
+    if kinds < 2:
+        value = "NULL" if mean is None else repr(mean)
+        return SQLTransformer(statement=f"SELECT *, CAST({value} AS DOUBLE) AS prediction FROM __THIS__")
     slim = encoder.transform(groups).select("features", "label", "weight").coalesce(1)
     slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -62,8 +68,10 @@ def _encoder(runs: DataFrame) -> PipelineModel:
         inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc", handleInvalid="keep"
     ).fit(runs)
     # The indexer puts NULL and unseen types last, and the last category is dropped: all zeros.
+    # Without any type there is only that category, which must then stay.
+    typed = len(indexer.labelsArray[0]) > 0
     encoder = OneHotEncoder(
-        inputCols=["type_index"], outputCols=["features"], dropLast=True, handleInvalid="error"
+        inputCols=["type_index"], outputCols=["features"], dropLast=typed, handleInvalid="error"
     ).fit(indexer.transform(runs))
     return PipelineModel(stages=[indexer, encoder])
 
@@ -125,9 +133,12 @@ def predict_minutes(model: PipelineModel, df: DataFrame) -> DataFrame:
 def predict_risk(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds ``breakdown_probability`` (probability of label 1) from a breakdown model."""
     scored = model.transform(df)
-    return scored.withColumn(
-        "breakdown_probability", vector_to_array(F.col("probability"))[1]
-    ).drop("type_index", "features", "rawPrediction", "probability", "prediction")
+    # a model that is a mean has no vector of class probabilities
+    boosted = "probability" in scored.columns
+    probability = vector_to_array(F.col("probability"))[1] if boosted else F.col("prediction")
+    return scored.withColumn("breakdown_probability", probability).drop(
+        "type_index", "features", "rawPrediction", "probability", "prediction"
+    )
 
 
 def per_level(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -109,16 +109,19 @@ def write_partitioned_history(spark: SparkSession, base: str) -> DataFrame:
 
 @job
 def apply_retention(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All five histories without their expired rows, stored by day.
+    """All five histories stored by day, without the days and rows past their retention.
 
-    Returns the retained machine history rows. Rows that are past retention are never
-    written; ``history.drop_days`` removes days that expire later.
+    Days that expired as a whole are removed from the stored tables; of the day that the
+    limit falls into, the older rows are left out on reading. Returns the machine history.
     """
     t = Tables(spark, base)
     out = run_dir(spark, "retention")
     for table in history.LAYOUT:
-        history.append_history(history.retained(getattr(t, table), table, as_of), f"{out}/{table}", table)
-    return history.read_history(spark, f"{out}/machine_status_log", "machine_status_log").drop(history.DAY)
+        path = f"{out}/{table}"
+        history.append_history(getattr(t, table), path, table)
+        history.drop_days(spark, path, history.expired_days(spark, path, as_of))
+    machines = history.read_history(spark, f"{out}/machine_status_log", "machine_status_log")
+    return history.retained(machines, "machine_status_log", as_of).drop(history.DAY)
 
 
 @job

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright import schemas
 from millwright.functions.time import utc_day
 from millwright.operators import features as FE
 from millwright.operators import models as M
 from millwright.operators import state
 from millwright.plans import job
 from millwright.plans.training import runs_of
-from millwright.session import run_dir, shared_dir
+from millwright.session import path_exists, run_dir, shared_dir
+from millwright.sources import messages
 from millwright.sources.tables import Tables
 
+REGISTRY = "fingerprint string, path string"
 TRAINED_UNTIL = dt.datetime(2026, 8, 15, tzinfo=dt.timezone.utc)
 REPORT_SCHEMA = (
     "run_id string, recorded_at timestamp, experiment string, n_trees int, max_depth int, "
@@ -67,6 +72,29 @@ def _risk(runs: DataFrame) -> tuple[M.Trained, DataFrame]:
     return M.train_breakdown_risk(runs, split), split
 
 
+def data_fingerprint(experiment: str, runs: DataFrame) -> str:
+    """Equal for equal runs in any order; a run more, less or changed gives another one."""
+    row = F.xxhash64(*FE.RUN_KEY, F.coalesce("type", F.lit("")), F.col("type").isNull(), "duration_minutes", "ended_in_breakdown")
+    count, mixed, total = runs.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 24))).first()
+    return f"{experiment}-{M.N_TREES}-{M.MAX_DEPTH}-{M.SEED}-{count}-{mixed}-{total}"
+
+
+def saved_model(runs: DataFrame, experiment: str, train: Callable[[DataFrame], tuple[M.Trained, DataFrame]]) -> PipelineModel:
+    """The saved model of these runs; it is trained and saved only if there is none yet."""
+    spark, found = runs.sparkSession, None
+    registry = f"{shared_dir(spark)}/millwright/models/registry"
+    name = data_fingerprint(experiment, runs)
+    if path_exists(spark, registry):
+        found = spark.read.schema(REGISTRY).parquet(registry).filter(F.col("fingerprint") == name).orderBy("path").first()
+    if found is None:
+        path = f"{run_dir(spark, 'models')}/{experiment}"
+        M.save(train(runs)[0].model, path)
+        # entered once it is complete, so no job loads half a model
+        spark.createDataFrame([(name, path)], REGISTRY).write.mode("append").parquet(registry)
+        return M.load(path)
+    return M.load(found.path)
+
+
 def metrics_table(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/millwright/metrics/training_runs"
 
@@ -132,11 +160,8 @@ def evaluate_breakdown_auc(spark: SparkSession, base: str) -> DataFrame:
 def predict_cycle_time(spark: SparkSession, base: str) -> DataFrame:
     """Predicted run minutes of every current machine from the saved cycle-time model."""
     t = Tables(spark, base)
-    trained, _ = _cycle(cached_runs(t))
-    path = f"{run_dir(spark, 'models')}/cycle_time"
-    M.save(trained.model, path)
-    machines = state.current_machines(t.machine_status_log)
-    scored = M.predict_minutes(M.load(path), machines)
+    model = saved_model(runs_of(t), "cycle_time", _cycle)
+    scored = M.predict_minutes(model, state.current_machines(t.machine_status_log))
     return scored.select("plant_id", "machine_id", "type", "predicted_minutes")
 
 
@@ -144,14 +169,33 @@ def predict_cycle_time(spark: SparkSession, base: str) -> DataFrame:
 def predict_breakdown_risk(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each current machine's next run ends in a breakdown."""
     t = Tables(spark, base)
-    trained, _ = _risk(cached_runs(t))
-    path = f"{run_dir(spark, 'models')}/breakdown_risk"
-    M.save(trained.model, path)
-    machines = state.current_machines(t.machine_status_log)
-    scored = M.predict_risk(M.load(path), machines)
+    model = saved_model(runs_of(t), "breakdown_risk", _risk)
+    scored = M.predict_risk(model, state.current_machines(t.machine_status_log))
     return scored.select("plant_id", "machine_id", "type", "breakdown_probability")
 
 
+@job
+def forecast_run_ends(spark: SparkSession, base: str) -> DataFrame:
+    """When each machine that runs now, new messages included, is expected to be free.
+
+    The model is the saved one of the stored history; the messages teach it nothing.
+    """
+    t = Tables(spark, base)
+    model = saved_model(runs_of(t), "cycle_time", _cycle)
+    arrived = messages.good_rows(messages.checked(t.topic_messages, schemas.MACHINE_TOPIC), schemas.MACHINE_TOPIC)
+    merged = state.merge_machine_state(state.machine_state_from_history(t.machine_status_log), arrived)
+    running = state.machine_state_view(merged).filter(F.col("status") == "running")
+    ends = F.unix_micros("last_event_time") + F.round(F.col("predicted_minutes") * 60_000_000).cast("long")
+    return M.predict_minutes(model, running).select(
+        "plant_id",
+        "machine_id",
+        "type",
+        F.col("last_event_time").alias("running_since"),
+        "predicted_minutes",
+        F.timestamp_micros(ends).alias("expected_end"),
+    )
+
+
 @job
 def model_save_load_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Predictions of the trained and of the saved-then-loaded cycle-time model, per machine."""

@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from millwright.operators import features as FE
-from millwright.plans import modeling, training
+from millwright.operators import models as M
+from millwright.plans import ingestion, modeling, reporting, training
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,50 @@ def test_training_report_rows(spark, sf001, runs):
     assert rep["cycle_time"].metric_name == "mae" and rep["breakdown_risk"].metric_name == "auc"
     assert rep["cycle_time"].breakdown_count == runs.ended_in_breakdown.sum()
     assert all(r.n_trees == 50 and r.max_depth == 3 for r in rep.values())
+
+
+RUNS = "plant_id long, machine_id string, end_seq long, type string, duration_minutes int, ended_in_breakdown int"
+
+
+@pytest.mark.parametrize(
+    "rows, minutes, risk",
+    [
+        ([], None, None),
+        ([(1, "M-1", 1, "CNC", 40, 1)], 40, 1),
+        ([(1, "M-1", i, "CNC", 40, 0) for i in range(20)], 40, 0),
+        ([(1, "M-1", i, None, 40 + i, i % 2) for i in range(20)], 49.5, 0.5),
+    ],
+)
+def test_models_of_very_little_history(spark, tmp_path, rows, minutes, risk):
+    runs = spark.createDataFrame(rows, RUNS)
+    split = runs.withColumn("is_test", F.lit(False))
+    asked = spark.createDataFrame([("CNC",), (None,), ("new",)], "type string")
+    for train, predict, want in ((M.train_cycle_time, M.predict_minutes, minutes), (M.train_breakdown_risk, M.predict_risk, risk)):
+        M.save(train(runs, split).model, f"{tmp_path}/{train.__name__}")
+        scored = predict(M.load(f"{tmp_path}/{train.__name__}"), asked)
+        assert [r[1] for r in scored.collect()] == [want] * 3
+
+
+def test_saved_model_is_trained_once_per_data(spark, sf001):
+    runs = training.machine_runs(spark, sf001)
+    found = modeling.predict_cycle_time(spark, sf001).orderBy("plant_id", "machine_id").collect()
+
+    def never(_):
+        raise AssertionError("trained again")
+
+    model = modeling.saved_model(runs.repartition(5), "cycle_time", never)
+    again = M.predict_minutes(model, reporting.current_machines(spark, sf001)).orderBy("plant_id", "machine_id")
+    assert [r.predicted_minutes for r in again.collect()] == [r.predicted_minutes for r in found]
+    with pytest.raises(AssertionError, match="trained again"):
+        modeling.saved_model(runs.limit(100), "cycle_time", never)
+
+
+def test_forecast_of_running_machines(spark, sf001):
+    found = modeling.forecast_run_ends(spark, sf001).cache()
+    now = ingestion.upsert_current_machine_state(spark, sf001).filter("status = 'running'")
+    same = ["plant_id", "machine_id", "type"]
+    since = found.select(*same, F.col("running_since").alias("last_event_time"))
+    assert found.count() > 0 and since.exceptAll(now.select(since.columns)).isEmpty() and found.count() == now.count()
+    length = F.unix_micros("expected_end") - F.unix_micros("running_since")
+    assert found.filter(F.abs(length / 6e7 - F.col("predicted_minutes")) > 0.01).isEmpty()
+    assert found.select("type", "predicted_minutes").distinct().count() == found.select("type").distinct().count()
