@@ -9,8 +9,6 @@ and keeps only that state.
 from __future__ import annotations
 
 import functools
-import heapq
-import logging
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -20,13 +18,11 @@ from pyspark.sql import functions as F
 from millwright.functions.lookups import priority_rank, priority_weight
 from millwright.functions.time import utc_day
 from millwright.operators import scheduling as S
+from millwright.operators.plant import DUE, MACHINE, ORDER, Plant
 from millwright.operators.state import OPEN_STATUSES
 
-log = logging.getLogger(__name__)
-
-#: What a row tells about; at equal times a trigger comes after all else.
-CLOCK, MACHINE, ORDER, DUE, TRIGGER = range(5)
-DAY_US = 86_400_000_000
+#: More kinds of rows; at equal times a trigger comes after all else.
+CLOCK, TRIGGER = DUE + 1, DUE + 2
 #: Stands for an announcement without a due date.
 NO_DATE = -(10**6)
 OUTCOME = (
@@ -89,55 +85,6 @@ def carried(events: DataFrame, trigger_days: DataFrame) -> DataFrame:
     )
 
 
-class Plant:
-    """A plant's state during a replay."""
-
-    def __init__(self, untyped_minutes: int | None):
-        self.untyped = untyped_minutes
-        self.now = 0
-        self.machines: dict[str, tuple] = {}
-        self.orders: dict[str, tuple] = {}
-        self.due: dict[str, int] = {}
-
-    def see(self, kind: int, t: int, entity: str, status: str, rank: int, weight: int, value: int | None) -> None:
-        self.now = max(self.now, t)
-        if kind == MACHINE:
-            known = self.machines.get(entity, (None, None))[1]
-            self.machines[entity] = (status, known if value is None else value)
-        elif kind == DUE:
-            self.due[entity] = value
-        elif kind == ORDER and status in OPEN_STATUSES:
-            self.orders[entity] = (rank, weight)
-        elif kind == ORDER:
-            self.orders.pop(entity, None)
-
-    def _due_at(self, order_id: str) -> int:
-        day = self.due.get(order_id, NO_DATE)
-        return self.now + S.FALLBACK_DUE_HOURS * 3_600_000_000 if day == NO_DATE else day * DAY_US
-
-    def solve(self, cap: int, horizon: int) -> tuple[str, int, int | None]:
-        """Status, selected orders and, if there is a schedule, its least weighted tardiness."""
-        waiting = ((rank, self._due_at(o), o, weight) for o, (rank, weight) in self.orders.items())
-        chosen = heapq.nsmallest(cap, waiting)
-        n = len(chosen)
-        if not n:
-            return "no_orders", 0, None
-        if not self.machines:
-            return "no_machines", n, None
-        free = [m for s, m in self.machines.values() if s is not None and s != "down"]
-        if not free:
-            return "all_down", n, None
-        jobs = [self.untyped if minutes is None else minutes for minutes in free]
-        ends = sorted(k * j for j in jobs if j for k in range(1, min(n, horizon // j) + 1))[:n]
-        if len(ends) < n:
-            return "infeasible", n, None
-        due = sorted((min(max(at - self.now, 0) // 60_000_000, horizon), w) for _, at, _, w in chosen)
-        heavy, light = max(w for _, w in due), min(w for _, w in due)
-        urgent = [d for d, w in due if w == heavy] if heavy > light else []
-        others = [d for d, w in due if w == light]
-        return "optimal", n, S.interleave_schedule(urgent, others, ends, heavy, light)[0]
-
-
 def _replay(untyped_minutes: int | None, cap: int, horizon: int):
     """A ``mapInPandas`` function over rows sorted by plant, day, time, kind and ``seq``."""
 
@@ -146,19 +93,16 @@ def _replay(untyped_minutes: int | None, cap: int, horizon: int):
         for pdf in batches:
             out = []
             values = [None if pd.isna(v) else int(v) for v in pdf["value"]]
-            columns = [pdf[c] for c in ("plant_id", "day", "t", "kind", "entity", "status", "rank", "weight")]
-            for plant_id, day, t, kind, entity, status, rank, weight, value in zip(*columns, values):
+            columns = [pdf[c] for c in ("plant_id", "day", "t", "kind", "entity", "seq", "status", "rank", "weight")]
+            for plant_id, day, t, kind, entity, seq, status, rank, weight, value in zip(*columns, values):
                 if (plant_id, day) != key:
-                    key, plant = (plant_id, day), Plant(untyped_minutes)
-                if kind != TRIGGER:
-                    plant.see(kind, t, entity, status, rank, weight, value)
-                    continue
-                try:
-                    found = plant.solve(cap, horizon)
-                except Exception as e:  # the trigger is recorded, the others go on
-                    log.warning("solve of plant %s at %s failed: %s", plant_id, t, e)
-                    found = ("failed", None, None)
-                out.append((plant_id, t, status, entity, *found))
+                    key, plant = (plant_id, day), Plant(cap, horizon, untyped_minutes)
+                if kind == CLOCK:
+                    plant.now = max(plant.now, t)
+                elif kind != TRIGGER:
+                    plant.see(kind, entity, t, seq, status, rank, weight, None if value == NO_DATE else value)
+                else:
+                    out.append((plant_id, t, status, entity, *plant.outcome()[:3]))
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in OUTCOME.split(", ")])
             yield frame.astype({"orders": "Int64", "objective": "Int64"})
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from millwright.operators import disruptions as D
 from millwright.operators import scheduling as S
-from millwright.operators.replay import Plant, replay_solves
+from millwright.operators.plant import MACHINE, ORDER, Plant
+from millwright.operators.replay import replay_solves
 from millwright.plans import arrivals, modeling
 from millwright.plans import rescheduling as RS
 from millwright.plans.training import runs_of
@@ -40,12 +41,12 @@ def test_replay_equals_a_solve_over_the_history_so_far(spark, sf001):
 
 
 def test_failed_solve_is_recorded(spark, sf001):
-    plant = Plant(untyped_minutes=None)
-    assert plant.solve(30, 600) == ("no_orders", 0, None)
+    plant = Plant(30, 600, untyped_minutes=None)
+    assert plant.solve() == ("no_orders", 0, None, [])
     # a machine without any known job length offers no slot
-    plant.see(1, 10, "M-1", "idle", None, None, None)
-    plant.see(2, 10, "O-1", "queued", 1, 1, None)
-    assert plant.solve(30, 600) == ("infeasible", 1, None)
+    plant.see(MACHINE, "M-1", 10, 1, "idle", None, None, None)
+    plant.see(ORDER, "O-1", 10, 2, "queued", 1, 1, None)
+    assert plant.solve() == ("infeasible", 1, None, [])
 
     t = Tables(spark, sf001)
     fired = D.debounce(D.detect_disruptions(t.machine_status_log, t.material_log))
