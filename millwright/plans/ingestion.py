@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright import schemas
-from millwright.operators import state
+from millwright.operators import delivery, state
 from millwright.plans import job
 from millwright.session import run_dir
 from millwright.sources import history, messages, sinks
 from millwright.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 HISTORY_OF_TOPIC = {
     schemas.MACHINE_TOPIC: "machine_status_log",
     schemas.WORKORDER_TOPIC: "order_status_log",
@@ -98,6 +101,15 @@ def quarantine_bad_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("msg_id", "topic", "plant_id", "error")
 
 
+@job
+def audit_topic_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every message of every topic arrived, once; missing offsets are stored as ranges."""
+    rows, out = Tables(spark, base).topic_messages, run_dir(spark, "delivery")
+    delivery.missing_ranges(rows).write.parquet(f"{out}/missing_offsets")
+    log.info("missing offsets per topic and partition: %s", f"{out}/missing_offsets")
+    return delivery.delivery_report(rows, messages.quarantine_all(rows))
+
+
 @job
 def write_partitioned_history(spark: SparkSession, base: str) -> DataFrame:
     """The machine history appended to an empty day-partitioned table, then read back."""

@@ -1,50 +1,86 @@
 """Dashboard summaries kept fresh from the history tables read as streams.
 
-Each stream keeps the latest (event_time, seq)-ordered value per entity in Spark's state
-store (a streaming ``max_by`` aggregate), so a late row with an older event time never
-overwrites a newer status and no row is dropped. Every trigger rolls the per-entity state
-up into the per-plant summary and stores it as a new version.
+A refresh stores only what changed: how many machines or orders each status won or lost, and
+what was added to each batch of schedule rows. The summary is the sum of these changes. The
+latest report of every machine and order is kept as state, so a late row with an older event
+time changes nothing and no row is dropped.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwright.operators import reports
+from millwright.session import path_exists
 from millwright.streaming.sources import write_batch
 
 SUMMARY_COLUMNS = ["report", "plant_id", "status", "solved_at", "cnt", "total_tardy"]
+CHANGES = "report string, plant_id long, status string, solved_at timestamp, cnt long, total_tardy long, batch_id long"
 REFRESH = {"processingTime": "8 seconds"}
-
-
-def _latest_status(stream: DataFrame, entity: str) -> DataFrame:
-    ord_ = F.struct("event_time", "seq")
-    return stream.groupBy("plant_id", entity).agg(F.max_by("status", ord_).alias("status"))
-
-
-def _status_rows(current: DataFrame, report: str) -> DataFrame:
-    s = reports.status_summary(current)
-    return s.select(
-        F.lit(report).alias("report"),
+#: The machines or orders of a plant are spread over so many groups of state.
+GROUPS = 16
+#: After so many refreshes the changes so far are added up, so that readers need not.
+REFRESHES_PER_TOTAL = 100
+
+
+def _changes(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """How the counts per status change with new reports of some machines or orders."""
+    known, changes = json.loads(state.get[0]) if state.exists else {}, Counter()
+    for frame in frames:
+        for entity, at, seq, status in zip(*(frame[c].tolist() for c in ("entity", "at", "seq", "status"))):
+            before = known.get(entity)
+            if before is None or [at, seq] > before[:2]:
+                changes[status] += 1
+                if before is not None:
+                    changes[before[2]] -= 1
+                known[entity] = [at, seq, status]
+    state.update((json.dumps(known),))
+    changed = [(int(key[0]), status, n) for status, n in changes.items() if n]
+    if changed:
+        yield pd.DataFrame(changed, columns=["plant_id", "status", "cnt"])
+
+
+def status_changes(stream: DataFrame, entity: str) -> DataFrame:
+    """Stream of (plant_id, status, cnt): entities won or lost by a status since the last refresh."""
+    rows = stream.select(
         "plant_id",
+        F.pmod(F.xxhash64(entity), F.lit(GROUPS)).alias("part"),
+        F.col(entity).alias("entity"),
+        F.unix_micros("event_time").alias("at"),
+        "seq",
         "status",
-        F.lit(None).cast("timestamp").alias("solved_at"),
-        "cnt",
-        F.lit(None).cast("long").alias("total_tardy"),
+    )
+    return rows.groupBy("plant_id", "part").applyInPandasWithState(
+        _changes, "plant_id long, status string, cnt long", "latest string", "append", "NoTimeout"
     )
 
 
-def _trend_rows(trend: DataFrame) -> DataFrame:
-    return trend.select(
-        F.lit("trend").alias("report"),
-        "plant_id",
-        F.lit(None).cast("string").alias("status"),
-        "solved_at",
-        F.col("orders_in_batch").alias("cnt"),
-        "total_tardy",
-    )
+def _summed(changes: DataFrame) -> DataFrame:
+    keys = ["report", "plant_id", "status", "solved_at"]
+    sums = changes.groupBy(*keys).agg(F.sum("cnt").alias("cnt"), F.sum("total_tardy").alias("total_tardy"))
+    return sums.filter("cnt != 0").select(*SUMMARY_COLUMNS)
+
+
+def summary(spark: SparkSession, out: str, name: str, upto: int | None = None) -> DataFrame:
+    """One report after its refresh ``upto``, or as it is now: its last total and the changes since."""
+    if not path_exists(spark, f"{out}/{name}"):
+        return _summed(spark.createDataFrame([], CHANGES))
+    changes = spark.read.schema(CHANGES).parquet(f"{out}/{name}")
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    if path_exists(spark, f"{out}/{name}-totals"):
+        totals = spark.read.schema(CHANGES).parquet(f"{out}/{name}-totals")
+        last = totals.filter(F.col("batch_id") < (1 << 62 if upto is None else upto)).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            totals = totals.filter(F.col("batch_id") == last)
+            changes = changes.filter(F.col("batch_id") > last).unionByName(totals)
+    return _summed(changes)
 
 
 def start_live_summaries(
@@ -55,41 +91,37 @@ def start_live_summaries(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Starts one stateful stream per report; each refresh stores the whole report."""
-    trig = trigger or REFRESH
+    """Starts one stream per report; each refresh stores its changes."""
+    no_time, no_sum = F.lit(None).cast("timestamp").alias("solved_at"), F.lit(None).cast("long").alias("total_tardy")
     parts = {
-        "machines": (_latest_status(machine_stream, "machine_id"), lambda d: _status_rows(d, "machines")),
-        "orders": (_latest_status(order_stream, "order_id"), lambda d: _status_rows(d, "orders")),
-        "trend": (
-            schedule_stream.groupBy("plant_id", "solved_at").agg(
-                F.sum(F.col("tardy_minutes").cast("long")).alias("total_tardy"),
-                F.count(F.lit(1)).alias("orders_in_batch"),
-            ),
-            _trend_rows,
+        "machines": status_changes(machine_stream, "machine_id").select("plant_id", "status", no_time, "cnt", no_sum),
+        "orders": status_changes(order_stream, "order_id").select("plant_id", "status", no_time, "cnt", no_sum),
+        "trend": schedule_stream.select(
+            "plant_id",
+            F.lit(None).cast("string").alias("status"),
+            "solved_at",
+            F.lit(1).cast("long").alias("cnt"),
+            F.col("tardy_minutes").cast("long").alias("total_tardy"),
         ),
     }
     queries = []
-    for name, (agg, rollup) in parts.items():
+    for name, changes in parts.items():
 
-        def refresh(df: DataFrame, batch_id: int, name=name, rollup=rollup) -> None:
-            write_batch(rollup(df), f"{out}/{name}", batch_id)
+        def refresh(df: DataFrame, batch_id: int, name=name) -> None:
+            write_batch(_summed(df.withColumn("report", F.lit(name))), f"{out}/{name}", batch_id)
+            if batch_id and batch_id % REFRESHES_PER_TOTAL == 0:
+                write_batch(summary(df.sparkSession, out, name, batch_id), f"{out}/{name}-totals", batch_id)
 
         queries.append(
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(refresh)
+            changes.writeStream.foreachBatch(refresh)
             .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(**trig)
+            .trigger(**(trigger or REFRESH))
             .start()
         )
     return queries
 
 
 def latest_summaries(spark: SparkSession, out: str) -> DataFrame:
-    """The newest stored version of each report."""
-    result = None
-    for name in ("machines", "orders", "trend"):
-        d = spark.read.parquet(f"{out}/{name}")
-        last = d.agg(F.max("batch_id").alias("batch_id"))
-        d = d.join(last, "batch_id").select(*SUMMARY_COLUMNS)
-        result = d if result is None else result.unionByName(d)
-    return result
+    """All three reports as they are now."""
+    machines, orders, trend = (summary(spark, out, name) for name in ("machines", "orders", "trend"))
+    return machines.unionByName(orders).unionByName(trend)
