@@ -34,8 +34,10 @@ INLINE = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: An article is one of these; a paragraph or heading is only a part of it.
 CONTAINERS = frozenset("html body main article section div td center".split())
-#: Elements that never hold the article, by name or by a word of their class, id or role.
+#: Elements beside the article, by name or by a word of their class, id or role. Density can
+#: overrule a word, and a form may span the page; the other names always hold.
 ASIDE = frozenset("nav footer aside form menu dialog select button head".split())
+ALWAYS_ASIDE = ASIDE - {"form"} | {"header"}
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer"
     " footer menu nav navbar navigation newsletter notice notices popup promo promoted related respond share sharing"
@@ -43,6 +45,10 @@ ASIDE_WORDS = frozenset(
 )
 
 
+#: A wrapper with a telling name holds at least this share of the page's text outside links.
+WRAPPER_SHARE = 0.9
+
+
 class Element:
     __slots__ = ("name", "parent", "children", "aside", "chars", "tags", "link_chars", "link_tags", "density")
 
@@ -66,7 +72,8 @@ def parse(page: str) -> Element:
     """The page's elements. Missing end tags are implied where another element needs them."""
     root = at = Element("html", None, False)
     end = 0
-    for found in MARKUP.finditer(page):
+    # a tag that the page's end cuts off is closed there, so no search runs to the end twice
+    for found in MARKUP.finditer(page + ">"):
         if found.start() > end:
             at.children.append(unescape(page[end : found.start()]))
         end = found.end()
@@ -124,8 +131,36 @@ def measure(root: Element) -> list[Element]:
     return order
 
 
+def unhide(root: Element) -> None:
+    """Lets density overrule names: what holds the page's densest text is not beside the article.
+
+    A wrapper may be called ``no-sidebar`` or be a form around the whole page. Its text counts
+    if it holds the densest element of the page and nearly all of its text outside links.
+    """
+    order, waiting = [root], [root]
+    while waiting:
+        inner = [c for c in waiting.pop().children if isinstance(c, Element)]
+        order += inner
+        waiting += inner
+    marked = [one for one in order if one.aside and one.name not in ALWAYS_ASIDE]
+    for one in marked:
+        one.aside = False
+    densest = max(measure(root), key=lambda one: one.density)
+    plain = {id(one): one.chars - one.link_chars for one in marked}
+    around, total = set(), root.chars - root.link_chars
+    while densest is not None:
+        around.add(id(densest))
+        densest = densest.parent
+    for one in marked:
+        one.aside = id(one) not in around or plain[id(one)] < WRAPPER_SHARE * total
+    for one in order:
+        one.chars = one.tags = one.link_chars = one.link_tags = 0
+        one.density = 0.0
+
+
 def article(root: Element) -> Element:
     """The element whose children's densities have the largest sum, above the body's threshold."""
+    unhide(root)
     order = measure(root)
     densest = max(order, key=lambda one: one.density)
     threshold, one = densest.density, densest
