@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,17 @@ from millwright.llm.bpe import read_tokenizer
 #: A block is closed after the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 19
 #: A pair becomes a rule if it would replace at least so many places of its block.
-LEAST_USES = 8
+LEAST_USES = 16
 #: Replacing ends with a round that shortens the sequence by less than this share.
-LEAST_GAIN = 0.01
+LEAST_GAIN = 0.03
 #: Stretches of text that an encoder remembers.
-REMEMBERED = 250_000
+REMEMBERED = 1_000_000
 #: The library needs some hundred bytes for each token of what it encodes at once.
 LEARNT_AT_ONCE = 5_000
-#: Bytes of text encoded at once, or one longer text.
-SLICE_BYTES = 1 << 20
+#: Bytes of text encoded at once, or one longer text, and the most rows sent to a task at once.
+SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -171,26 +174,36 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.known = pa.array([], pa.string())
+        self.ids, self.first, self.count = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def learn(self, stretches: list[str]) -> None:
+    def learn(self, new: pa.Array) -> None:
         """Encodes new stretches: those with a clear start and end together, the others one by one."""
-        joined = [s for s in stretches if s[:1] == " " and not s[-1].isspace()]
-        others = [s for s in stretches if not (s[:1] == " " and not s[-1].isspace())]
-        found = self.library.encode_batch_fast([*others, "".join(joined)], add_special_tokens=False)
-        ids = [np.array(e.ids, np.int32) for e in found]
-        sizes = np.cumsum([len(s.encode()) for s in joined], dtype=np.int64)
-        ends = np.searchsorted(np.cumsum(self.bytes[ids[-1]]), sizes) + 1
-        for s in (*others, *joined):
-            self.number[s] = len(self.number)
-        counts = np.concatenate(([len(i) for i in ids[:-1]], np.diff(ends, prepend=0))).astype(np.int64)
-        self.ids = np.concatenate((self.ids, *ids))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
+        pool, firsts, counts, filled = [self.ids], [self.first], [self.count], len(self.ids)
+        for start in range(0, len(new), LEARNT_AT_ONCE):
+            stretches = new.slice(start, LEARNT_AT_ONCE).to_pylist()
+            clear = np.array([s[0] == " " and not s[-1].isspace() for s in stretches])
+            joined = [s for s, c in zip(stretches, clear) if c]
+            alone = [s for s, c in zip(stretches, clear) if not c]
+            found = self.library.encode_batch_fast([*alone, "".join(joined)], add_special_tokens=False)
+            ids = [np.array(e.ids, np.int32) for e in found]
+            sizes = np.cumsum([len(s.encode()) for s in joined], dtype=np.int64)
+            count, first = np.empty(len(stretches), np.int64), np.empty(len(stretches), np.int64)
+            count[~clear] = [len(i) for i in ids[:-1]]
+            count[clear] = np.diff(np.searchsorted(np.cumsum(self.bytes[ids[-1]]), sizes) + 1, prepend=0)
+            for kind in (~clear, clear):
+                ends = filled + np.cumsum(count[kind])
+                first[kind] = ends - count[kind]
+                filled = int(ends[-1]) if len(ends) else filled
+            pool += ids
+            firsts.append(first)
+            counts.append(count)
+        self.ids, self.first, self.count = (np.concatenate(p) for p in (pool, firsts, counts))
+        self.known = pa.concat_arrays([self.known, new])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         text_ends = np.cumsum(sizes)
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
         cut = cuts(data)
@@ -198,15 +211,16 @@ class Encoder:
         starts = np.flatnonzero(cut)
         offsets = np.append(starts, len(data)).astype(np.int32)
         stretches = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        words = stretches.dictionary.to_pylist()
-        if len(self.number) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.forget()
-        new = [w for w in words if w not in self.number]
-        for start in range(0, len(new), LEARNT_AT_ONCE):
-            self.learn(new[start : start + LEARNT_AT_ONCE])
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        place = pc.index_in(stretches.dictionary, self.known)
+        new = stretches.dictionary.filter(place.is_null())
+        numbers = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        numbers[numbers < 0] = len(self.known) + np.arange(len(new))
+        if len(new):
+            self.learn(new)
         numbers = numbers[stretches.indices.to_numpy()]
-        first, counts = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+        first, counts = self.first[numbers], self.count[numbers]
         ends = np.cumsum(counts)
         ids = self.ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         upto = np.concatenate(([0], ends))[np.searchsorted(starts, text_ends)]
@@ -293,7 +307,13 @@ def write_tokens(
     order = [F.col(key), F.xxhash64(column)]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(key, column).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    rows.mapInArrow(run, schema).write.parquet(path)
+    # whole texts are large rows: with the usual 10,000 of them a batch takes more memory than a block
+    usual = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, BATCH_ROWS)
+    try:
+        rows.mapInArrow(run, schema).write.parquet(path)
+    finally:
+        spark.conf.set(ARROW_ROWS, usual)
 
 
 def open_tokens(spark: SparkSession, path: str) -> DataFrame:
