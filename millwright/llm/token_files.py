@@ -37,9 +37,9 @@ BLOCK_TOKENS = 1 << 19
 #: A pair becomes a rule if it would replace at least so many places of its block.
 LEAST_USES = 16
 #: Replacing ends with a round that shortens the sequence by less than this share.
-LEAST_GAIN = 0.03
+LEAST_GAIN = 0.05
 #: Stretches of text that an encoder remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: The library needs some hundred bytes for each token of what it encodes at once.
 LEARNT_AT_ONCE = 5_000
 #: Bytes of text encoded at once, or one longer text, and the most rows sent to a task at once.
