@@ -19,6 +19,7 @@ One row of a token table is one block:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -238,6 +239,17 @@ def _encoder(sent) -> Encoder:
     return _encoders[key]
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While it lasts, tasks hand Python at most so many rows at once: texts and blocks are large rows."""
+    usual = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_ROWS, usual)
+
+
 def _blocks(key: T.DataType) -> T.StructType:
     return (
         T.StructType()
@@ -307,13 +319,8 @@ def write_tokens(
     order = [F.col(key), F.xxhash64(column)]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(key, column).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    # whole texts are large rows: with the usual 10,000 of them a batch takes more memory than a block
-    usual = spark.conf.get(ARROW_ROWS)
-    spark.conf.set(ARROW_ROWS, BATCH_ROWS)
-    try:
+    with batches_of(spark, BATCH_ROWS):
         rows.mapInArrow(run, schema).write.parquet(path)
-    finally:
-        spark.conf.set(ARROW_ROWS, usual)
 
 
 def open_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -335,7 +342,7 @@ def _grammar(row: dict) -> Grammar:
 
 def read_documents(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, ``start`` (tokens of the table before it) and ``tokens``,
-    its ids as little-endian unsigned 32-bit numbers."""
+    its ids as little-endian unsigned 32-bit numbers. Run it within ``batches_of`` a few rows."""
     blocks = open_tokens(spark, path)
     schema = T.StructType().add(key, blocks.schema["keys"].dataType.elementType)
     schema = schema.add("start", T.LongType()).add("tokens", T.BinaryType())
