@@ -6,6 +6,8 @@ of a shard then stand in a fixed order, and each stretch of bytes goes to its ne
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,44 +24,25 @@ def equal_capacities(total: int, shards: int) -> list[int]:
 def fewest_moves(sizes: dict[int, int], capacities: list[int]) -> list[tuple[int, int, int]]:
     """(old shard, new shard, bytes) with the fewest bytes leaving a shard of the same number.
 
-    Successive shortest paths: bytes take the cheapest way with room left, which may push
-    earlier ones elsewhere. Capacities must add up to the sizes.
+    In the network, bytes stay in their shard for nothing, or reach any other one through a
+    node that all shards share, at a cost of one each. The free ways are the shortest and are
+    filled first. What is left can only take the shared node, and no byte gains by giving up a
+    free way, so the flow has least cost. It is then read as transfers between shards, at most
+    one more than there are shards. Capacities must add up to the sizes.
     """
-    flow = {(o, n): 0 for o in sizes for n in range(len(capacities))}
-    left, room = dict(sizes), list(capacities)
-
-    def cheapest() -> list[tuple[int, int]] | None:
-        """Pairs of a way from bytes that are left to room, each second one taken back."""
-        cost: dict[tuple[str, int], int] = {("old", o): 0 for o, b in left.items() if b}
-        came: dict[tuple[str, int], tuple[str, int]] = {}
-        changed = True
-        while changed:
-            changed = False
-            for (o, n), moved in flow.items():
-                price, old, new = int(o != n), ("old", o), ("new", n)
-                for here, there, step in ((old, new, price), (new, old, -price)):
-                    if here in cost and (here is old or moved) and cost[here] + step < cost.get(there, 1 << 30):
-                        cost[there], came[there] = cost[here] + step, here
-                        changed = True
-        ends = [("new", n) for n, free in enumerate(room) if free and ("new", n) in cost]
-        if not ends:
-            return None
-        way = [min(ends, key=lambda end: (cost[end], end))]
-        while way[-1] in came:
-            way.append(came[way[-1]])
-        return way[::-1]
-
-    while way := cheapest():
-        back = [flow[b[1], a[1]] for a, b in zip(way, way[1:]) if a[0] == "new"]
-        moved = min([left[way[0][1]], room[way[-1][1]], *back])
-        for a, b in zip(way, way[1:]):
-            if a[0] == "old":
-                flow[a[1], b[1]] += moved
-            else:
-                flow[b[1], a[1]] -= moved
-        left[way[0][1]] -= moved
-        room[way[-1][1]] -= moved
-    return [(o, n, b) for (o, n), b in flow.items() if b]
+    kept = {o: min(b, capacities[o]) if 0 <= o < len(capacities) else 0 for o, b in sizes.items()}
+    moves = [(o, o, b) for o, b in kept.items() if b]
+    room = ((n, c - kept.get(n, 0)) for n, c in enumerate(capacities) if c > kept.get(n, 0))
+    new, free = None, 0
+    for old, size in sizes.items():
+        left = size - kept[old]
+        while left:
+            if not free:
+                new, free = next(room)
+            moved = min(left, free)
+            moves.append((old, new, moved))
+            left, free = left - moved, free - moved
+    return moves
 
 
 def text_bytes(text: str | Column) -> Column:
@@ -70,27 +53,29 @@ def text_bytes(text: str | Column) -> Column:
 def reshard(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Places documents with a ``size`` and an ``old_shard`` into ``shards`` of equal bytes.
 
-    Adds ``shard`` and ``slot``, which counts from 0 in each shard. Sizes differ from equal
+    Adds ``shard`` and ``slot``, which counts from 0 in each shard; columns already named so are
+    replaced. Sizes differ from equal
     ones by no more than the documents that lie on a border. Rows may repeat and keys may be
     null: each row takes a slot of its own. An old shard must have a number; an empty table
     gives an empty result.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    kept = F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("row")
+    docs = docs.select(kept, F.col(key).alias("key"), "size", "old_shard")
     docs = docs.checkpoint()  # narrow rows that are read three times and must not change
     totals = docs.groupBy("old_shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     sizes = {r.old_shard: r.bytes for r in totals}
     moves, stretches = fewest_moves(sizes, equal_capacities(sum(sizes.values()), shards)), []
-    for old in sizes:
-        start = 0
-        for _, new, moved in sorted((m for m in moves if m[0] == old), key=lambda m: (m[1] != old, m[1])):
-            stretches.append((old, new, start, start + moved))
-            start += moved
+    past = dict.fromkeys(sizes, 0)
+    for old, new, moved in moves:
+        stretches.append((old, new, past[old], past[old] + moved))
+        past[old] += moved
 
     # large documents first, so that borders fall on small ones where they can
     per_size = 1 + max([r.rows for r in totals], default=0) // BLOCK_ROWS
-    block = (64 - F.floor(F.log2("size"))) * per_size + F.pmod(F.xxhash64(key), F.lit(per_size))
-    order = [F.xxhash64(key), F.col(key), F.col("size")]
+    block = (64 - F.floor(F.log2("size"))) * per_size + F.pmod(F.xxhash64("key"), F.lit(per_size))
+    order = [F.xxhash64("key"), F.col("key"), F.col("size")]
     placed = docs.withColumn("block", block.cast("long"))
     inside = Window.partitionBy("old_shard", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("old_shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,19 +101,26 @@ def reshard(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
         assigned.withColumn("number", number)
         .join(counts, ["shard", "old_shard", "block"])
         .withColumn("slot", F.col("taken") + F.col("number") - 1)
-        .drop("taken", "number", "block", "within")
+        .select("row.*", "shard", "slot")
     )
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> list[int]:
+class Rewritten(NamedTuple):
+    written: list[int]
+    emptied: list[int]
+
+
+def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_id") -> Rewritten:
     """Writes the shards whose documents changed as ``shard=N`` folders of a new table at ``path``.
 
-    Shards that only keep what they had aren't written; their files stay valid. Returns the
-    numbers of those written. ``key`` must name each document.
+    Returns the numbers of the shards written and of those that lost all their documents: the
+    old files of both are out of date. Other shards aren't written; their files stay valid.
+    ``key`` must name each document.
     """
-    moved = placed.where("shard != old_shard")
-    changed = moved.select("shard").union(moved.select("old_shard")).distinct().join(placed.select("shard").distinct(), "shard")
-    numbers = sorted(r.shard for r in changed.collect())
+    kinds = placed.groupBy("old_shard", "shard").agg(F.count("*").alias("rows")).select("old_shard", "shard").collect()
+    changed = {n for r in kinds if r.shard != r.old_shard for n in r}
+    filled = {r.shard for r in kinds}
+    numbers = sorted(changed & filled)
     rows = docs.join(placed.where(F.col("shard").isin(numbers)).select(key, "shard"), key)
     rows.write.partitionBy("shard").parquet(path)
-    return numbers
+    return Rewritten(numbers, sorted(changed - filled))
