@@ -8,9 +8,13 @@ of it runs on built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.llm.batches import spare_name
+
 #: Kinds of known shape: pattern, the group that is measured and its least length.
 SHAPES = {
     "assign": (
@@ -33,12 +37,34 @@ ALLOWED = (
     r"|0123456789|abcdefghij|example|placeholder|xxxxxx"
 )
 REPLACEMENT = "<SECRET>"
+#: Texts are cut into blocks of this many characters before masking.
+BLOCK = 1000
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body or a loop in it reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, as in a running total.
+
+    Every step combines a value with the one twice as far back as the step before did, so n
+    values take log2(n) passes.
+    """
+
+    def step(seen: Column, k: Column) -> Column:
+        back = F.pow(F.lit(2), k).cast("int")
+        return F.transform(seen, lambda v, i: F.when(i >= back, combine(v, F.get(seen, i - back))).otherwise(v))
+
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    return F.aggregate(F.slice(F.sequence(F.lit(0), passes), F.lit(1), passes), values, step)
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, end and ``group`` of every match, leftmost first and without overlaps.
 
-    Starts follow from the lengths of the matches and of the text between them. Texts
+    Ends are running totals of the lengths of the matches and of the text between them. Texts
     without a match cost one scan.
     """
     found = F.zip_with(
@@ -47,27 +73,17 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         lambda whole, part: F.struct(F.length(whole).alias("size"), part.alias("part")),
     )
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
+
+    def place(all_: Column) -> Column:
+        steps = F.transform(all_["found"], lambda m, i: m["size"] + F.get(all_["gaps"], i))
+        return F.zip_with(
+            all_["found"],
+            bound(steps, lambda s: running(s, lambda a, b: a + b)),
+            lambda m, end: F.struct((end - m["size"]).alias("start"), end.alias("end"), m["part"].alias("part")),
+        )
+
     empty = F.array().cast("array<struct<start:int,end:int,part:string>>")
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("m"), gaps.alias("gap")),
-        F.struct(F.lit(0).alias("end"), empty.alias("out")),
-        lambda seen, x: F.when(x["m"].isNull(), seen).otherwise(
-            F.struct(
-                (seen["end"] + x["gap"] + x["m"]["size"]).alias("end"),
-                F.concat(
-                    seen["out"],
-                    F.array(
-                        F.struct(
-                            (seen["end"] + x["gap"]).alias("start"),
-                            (seen["end"] + x["gap"] + x["m"]["size"]).alias("end"),
-                            x["m"]["part"].alias("part"),
-                        )
-                    ),
-                ).alias("out"),
-            )
-        ),
-        lambda seen: seen["out"],
-    )
+    placed = bound(F.struct(found.alias("found"), gaps.alias("gaps")), place)
     return F.when(text.rlike(pattern), placed).otherwise(empty)
 
 
@@ -159,20 +175,44 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Puts a mark in place of each secret; overlapping secrets share one. Null stays null."""
-    found = find_secrets(docs, text, "_secrets")
-    own = F.col(text)
-    cut = F.aggregate(
-        "_secrets",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda seen, s: F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(s["start"] < seen["at"], seen["out"])
-            .otherwise(F.concat(seen["out"], F.substring(own, seen["at"] + 1, s["start"] - seen["at"]), F.lit(REPLACEMENT)))
-            .alias("out"),
+def piece(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text cut into blocks of ``BLOCK`` characters."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int")
+    parts = F.transform(
+        F.sequence(first, last),
+        lambda k: F.substring(
+            F.get(blocks, k),
+            F.greatest(start - k * BLOCK, F.lit(0)) + 1,
+            F.least(end - k * BLOCK, F.lit(BLOCK)) - F.greatest(start - k * BLOCK, F.lit(0)),
         ),
-        lambda seen: F.concat(seen["out"], F.substring(own, seen["at"] + 1, F.length(own))),
     )
-    clean = F.when(F.size("_secrets") > 0, cut).otherwise(own)
+    return F.when(end > start, F.array_join(parts, "")).otherwise("")
+
+
+def redact(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Puts a mark in place of each secret; overlapping secrets share one. Null stays null.
+
+    The text is cut into blocks first: a character's place in a long string is found only by
+    counting from its start.
+    """
+    secrets = spare_name(docs, "secrets")
+    found, own = find_secrets(docs, text, secrets), F.col(text)
+
+    def masked(x: Column) -> Column:
+        def before(s: Column, i: Column) -> Column:
+            reached = F.when(i > 0, F.get(x["reached"], i - 1)).otherwise(0)
+            kept = F.concat(piece(x["blocks"], reached, s["start"]), F.lit(REPLACEMENT))
+            return F.when((i > 0) & (s["start"] < reached), "").otherwise(kept)
+
+        rest = piece(x["blocks"], F.element_at(x["reached"], -1), x["size"])
+        return F.concat(F.array_join(F.transform(x["secrets"], before), ""), rest)
+
+    ends = F.transform(secrets, lambda s: s["end"])
+    parts = F.struct(
+        F.col(secrets).alias("secrets"),
+        F.regexp_extract_all(own, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+        bound(ends, lambda e: running(e, lambda a, b: F.greatest(a, b))).alias("reached"),
+        F.length(own).alias("size"),
+    )
+    clean = F.when(F.size(secrets) > 0, bound(parts, masked)).otherwise(own)
     return found.withColumn(text, clean).select(*docs.columns)
