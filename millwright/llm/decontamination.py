@@ -1,8 +1,8 @@
 """Benchmark decontamination: finds windows of benchmark words inside training texts.
 
-Each window of an item is filed under its longest word. A training text's words are looked
-up there, and a hit counts once the whole window is found around it. All of it runs on
-built-in column functions.
+The hashes of all benchmark windows form a table that every task holds. Each window of a
+training text is looked up there by its hash, and a hit counts once the words are equal too.
+All of it runs on built-in column functions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.llm.batches import spare_name
+
 #: Runs of digits, ASCII letters in lower case and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -26,7 +28,7 @@ def words(text: str | Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Distinct windows of the items with their longest word, its place and the items' ids.
+    """Distinct windows of the items with their hash and the items' ids.
 
     An item with fewer words than a window is one window; an item without words has none.
     """
@@ -36,15 +38,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
         .select("item", "w", F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - WINDOW + 1, F.lit(1)))).alias("i"))
         .select("item", F.slice("w", F.col("i"), F.lit(WINDOW)).alias("window"))
     )
-    longest = F.array_max(
-        F.transform("window", lambda w, i: F.struct(F.length(w).alias("size"), w.alias("word"), i.alias("place")))
-    )
-    return (
-        found.groupBy("window")
-        .agg(F.collect_set("item").alias("items"))
-        .select("window", "items", longest.alias("longest"))
-        .select("window", "items", F.col("longest.word").alias("anchor"), F.col("longest.place").alias("place"))
-    )
+    return found.groupBy("window").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("window"))
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -55,27 +49,29 @@ def scan(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
     repeat both key and text are reported once.
     """
     windows = benchmark_windows(benchmark)
-    if windows.count() <= BROADCAST_WINDOWS:
+    # one row for each window length, of which there are at most WINDOW
+    lengths = windows.groupBy(F.size("window").alias("size")).agg(F.count("*").alias("windows")).collect()
+    if sum(r.windows for r in lengths) <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    each = docs.select(
-        F.col(key), F.xxhash64(text).alias("text_hash"), words(F.col(text)).alias("w")
-    ).select(key, "text_hash", "w", F.posexplode_outer("w").alias("at", "word"))
-    start = F.col("at") - F.col("place")
-    whole = (start >= 0) & (
-        F.slice("w", F.greatest(start + 1, F.lit(1)), F.size("window")) == F.col("window")
-    )
-    found = each.join(windows, (F.col("word") == F.col("anchor")) & whole, "left").where(
-        "window is not null or coalesce(at, 0) = 0"
-    )
-    hit = F.when(F.col("window").isNotNull(), F.struct(start.alias("start"), F.size("window").alias("size")))
+    each = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), words(F.col(text)).alias("w"))
+    each = each.select("key", "text_hash", F.size("w").alias("n"), "w", F.posexplode_outer("w").alias("at", "word"))
+    own = [F.slice("w", F.col("at") + 1, F.lit(r.size)) for r in lengths] or [F.array().cast("array<string>")]
+    if len(own) > 1:
+        each = each.select("key", "text_hash", "n", "at", F.explode(F.array(*own)).alias("own"))
+    else:
+        each = each.select("key", "text_hash", "n", "at", own[0].alias("own"))
+    same = (F.xxhash64("own") == F.col("hash")) & (F.col("own") == F.col("window"))
+    found = each.join(windows, same, "left").where("window is not null or coalesce(at, 0) = 0")
+    hit = F.when(F.col("window").isNotNull(), F.struct(F.col("at").alias("start"), F.size("window").alias("size")))
     return (
-        found.select(key, "text_hash", F.size("w").alias("n"), hit.alias("hit"), "items")
-        .groupBy(key, "text_hash")
+        found.select("key", "text_hash", "n", hit.alias("hit"), "items")
+        .groupBy("key", "text_hash")
         .agg(
             F.max("n").cast("long").alias("n_words"),
             F.collect_set("hit").alias("hits"),
             F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         )
+        .withColumnRenamed("key", key)
     )
 
 
@@ -87,6 +83,8 @@ def words_hit(hits: str = "hits") -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
-    keyed = docs.withColumn("_text_hash", F.xxhash64(text))
-    found = scan(keyed, benchmark, "_text_hash", text).where(F.size("hits") > 0)
-    return keyed.join(found.select("_text_hash"), "_text_hash", "left_anti").select(*docs.columns)
+    own = spare_name(docs, "text_hash")
+    keyed = docs.withColumn(own, F.xxhash64(text))
+    found = scan(docs.select(F.xxhash64(text).alias("of_text"), F.col(text).alias("text")), benchmark, "of_text")
+    leaked = found.where(F.size("hits") > 0).select(F.col("of_text").alias(own))
+    return keyed.join(leaked, own, "left_anti").select(*docs.columns)
