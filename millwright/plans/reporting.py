@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import disruptions, performance, reports, state
+from millwright.operators import disruptions, outlook, performance, reports, state
 from millwright.plans import job
 from millwright.sources.tables import Tables
 
@@ -166,3 +166,16 @@ def disruption_response(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     found = disruptions.detect_disruptions(t.machine_status_log, t.material_log)
     return performance.disruption_response(found, t.schedule_log)
+
+
+@job
+def schedule_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How much each new schedule overturns its plant's previous one."""
+    t = Tables(spark, base)
+    return outlook.schedule_changes(t.schedule_log, t.order_status_log)
+
+
+@job
+def repair_estimate_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """How far announced repair times can be trusted, per machine type and reason."""
+    return outlook.repair_estimate_accuracy(Tables(spark, base).machine_status_log)

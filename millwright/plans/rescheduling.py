@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators import disruptions as D
 from millwright.operators import scheduling as S
-from millwright.operators import state
+from millwright.operators import outlook, state
 from millwright.operators.replay import replay_solves
 from millwright.plans import job
 from millwright.plans.training import runs_of
@@ -118,6 +118,13 @@ def due_date_coverage(spark: SparkSession, base: str) -> DataFrame:
     return S.due_date_coverage(S.select_orders(solve_inputs(Tables(spark, base)).candidates))
 
 
+@job
+def promise_dates(spark: SparkSession, base: str) -> DataFrame:
+    """When each open order can be expected if plants work off their whole backlog."""
+    i = solve_inputs(Tables(spark, base))
+    return outlook.promise_dates(i.candidates, i.durations)
+
+
 @job
 def candidate_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Every selected order with every available machine of its plant."""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from millwright.operators import performance, reports, runs, state
-from millwright.plans import ingestion, reporting, training
+from millwright.operators import outlook, performance, reports, runs, state
+from millwright.plans import ingestion, reporting, rescheduling, training
 from millwright.sources import history
 from tests.compare import assert_same, duck
 
@@ -31,6 +31,8 @@ CASES = [
     (reporting.machine_time_use, performance.MACHINE_TIME_USE_SQL, False),
     (reporting.schedule_adherence, performance.SCHEDULE_ADHERENCE_SQL, False),
     (reporting.disruption_response, performance.DISRUPTION_RESPONSE_SQL, False),
+    (reporting.schedule_changes, outlook.SCHEDULE_CHANGES_SQL, False),
+    (rescheduling.promise_dates, outlook.PROMISE_DATES_SQL, False),
     (ingestion.compact_histories, history.COMPACTION_REPORT_SQL, False),
     (training.status_transitions, runs.STATUS_TRANSITIONS_SQL, False),
     (training.machine_runs, runs.MACHINE_RUNS_SQL, False),
@@ -45,3 +47,12 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, fn, sql, ordered):
     base = request.getfixturevalue(folder)
     assert_same(fn(spark, base), duck(base), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_repair_estimates_match_duckdb(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    found = {(r.type, r.reason): list(r[2:]) for r in reporting.repair_estimate_accuracy(spark, base).collect()}
+    wanted = {r[:2]: list(r[2:]) for r in duck(base).execute(outlook.REPAIR_ESTIMATE_ACCURACY_SQL).fetchall()}
+    assert found.keys() == wanted.keys()
+    assert all(found[k] == pytest.approx(wanted[k]) for k in found)
