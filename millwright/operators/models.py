@@ -20,7 +20,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,26 @@ class Trained:
     training_rows: int
 
 
+def counted(runs: DataFrame, *more: str) -> DataFrame:
+    """Equal runs as one row with their number in ``times``; columns in ``more`` tell runs apart too.
+
+    The models and their figures know a run by its type, length, end and part of the split,
+    so a long history becomes a small table, read once for all steps of a training.
+    """
+    found = runs.groupBy("type", "duration_minutes", "ended_in_breakdown", *more).agg(F.count(F.lit(1)).alias("times"))
+    return found.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _times(runs: DataFrame) -> Column:
+    """How many runs a row stands for."""
+    return F.col("times") if "times" in runs.columns else F.lit(1).cast("long")
+
+
+def number(runs: DataFrame) -> int:
+    """The number of runs, counted or not."""
+    return runs.agg(F.coalesce(F.sum(_times(runs)), F.lit(0))).first()[0]
+
+
 def _fit(estimator, encoder: PipelineModel, train: DataFrame, label: str):
     """Fits on one weighted row per type and label value.
 
@@ -48,7 +68,7 @@ def _fit(estimator, encoder: PipelineModel, train: DataFrame, label: str):
     their mean is the model; without any run it predicts NULL.
     """
     groups = train.groupBy("type", F.col(label).cast("double").alias("label")).agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
+        F.sum(_times(train)).cast("double").alias("weight")
     )
     mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
     kinds, mean = groups.agg(F.count_distinct(F.struct("type")), mean).first()
@@ -85,8 +105,8 @@ def train_cycle_time(runs: DataFrame, split: DataFrame) -> Trained:
     """Boosted regression of run minutes on machine type, fitted on the training part."""
     enc = _encoder(runs)
     train = split.filter(~F.col("is_test"))
-    n = train.count()
-    if (found := runs.count()) < MIN_RUNS:
+    n = number(train)
+    if (found := number(runs)) < MIN_RUNS:
         warnings.warn(f"only {found} runs for the cycle-time model", stacklevel=2)
     gbt = GBTRegressor(
         featuresCol="features",
@@ -106,8 +126,8 @@ def train_breakdown_risk(runs: DataFrame, split: DataFrame) -> Trained:
     """Boosted classifier of whether a run ends in a breakdown, on the training part."""
     enc = _encoder(runs)
     train = split.filter(~F.col("is_test"))
-    n = train.count()
-    breakdowns = runs.filter(F.col("ended_in_breakdown") == 1).count()
+    n = number(train)
+    breakdowns = number(runs.filter(F.col("ended_in_breakdown") == 1))
     if breakdowns < MIN_BREAKDOWNS:
         warnings.warn(f"only {breakdowns} breakdown runs for the breakdown-risk model", stacklevel=2)
     gbt = GBTClassifier(
@@ -148,27 +168,30 @@ def per_level(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "type string")
 
 
+def mean_error(times: Column) -> Column:
+    """Mean absolute error in minutes over rows that each stand for ``times`` runs."""
+    error = F.abs(F.col("duration_minutes") - F.col("predicted_minutes"))
+    return F.try_divide(F.sum(error * times), F.sum(F.when(error.isNotNull(), times)))
+
+
 def mae(model: PipelineModel, split: DataFrame) -> DataFrame:
     """Held-out mean absolute error in minutes, with the number of test runs."""
     test = split.filter(F.col("is_test"))
     scored = predict_minutes(model, test)
-    return scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg(F.abs(F.col("duration_minutes") - F.col("predicted_minutes"))).alias("mae"),
-    )
+    return scored.agg(F.coalesce(F.sum(_times(test)), F.lit(0)).alias("test_rows"), mean_error(_times(test)).alias("mae"))
 
 
 def auc(spark: SparkSession, model: PipelineModel, split: DataFrame) -> DataFrame:
     """Held-out ROC AUC (ties count one half); NULL when the test part has one class."""
-    test = predict_risk(model, split.filter(F.col("is_test"))).withColumn(
-        "label", F.col("ended_in_breakdown").cast("double")
-    ).cache()
-    stats = test.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("k")).first()
+    test = split.filter(F.col("is_test")).groupBy("type", "ended_in_breakdown").agg(F.sum(_times(split)).alias("times"))
+    test = predict_risk(model, test).withColumn("label", F.col("ended_in_breakdown").cast("double")).cache()
+    stats = test.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("n"), F.count_distinct("label").alias("k")).first()
     value = None
     if stats["k"] == 2:
         value = BinaryClassificationEvaluator(
             rawPredictionCol="breakdown_probability",
             labelCol="label",
+            weightCol="times",
             metricName="areaUnderROC",
             numBins=0,
         ).evaluate(test)
