@@ -63,13 +63,18 @@ def stratified_split_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cycle(runs: DataFrame) -> tuple[M.Trained, DataFrame]:
-    split = FE.split_runs(runs)
-    return M.train_cycle_time(runs, split), split
+    split = M.counted(FE.split_runs(runs), "is_test")
+    return M.train_cycle_time(split, split), split
 
 
 def _risk(runs: DataFrame) -> tuple[M.Trained, DataFrame]:
-    split = FE.stratified_split_runs(runs)
-    return M.train_breakdown_risk(runs, split), split
+    # an exact split goes over the runs several times; on disk they take no memory from its sorts
+    kept = runs.select(*FE.RUN_KEY, "type", "duration_minutes", "ended_in_breakdown").persist(StorageLevel.DISK_ONLY)
+    try:
+        split = M.counted(FE.stratified_split_runs(kept), "is_test")
+        return M.train_breakdown_risk(split, split), split
+    finally:
+        kept.unpersist()
 
 
 def data_fingerprint(experiment: str, runs: DataFrame) -> str:
@@ -113,7 +118,7 @@ def _report_row(trained: M.Trained, breakdowns: int, metric: str, value) -> tupl
 
 
 def _breakdowns(runs: DataFrame) -> int:
-    return runs.filter(F.col("ended_in_breakdown") == 1).count()
+    return M.number(runs.filter(F.col("ended_in_breakdown") == 1))
 
 
 @job

@@ -131,6 +131,29 @@ def test_models_of_very_little_history(spark, tmp_path, rows, minutes, risk):
         assert [r[1] for r in scored.collect()] == [want] * 3
 
 
+def test_training_reads_each_run_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(1, f"M-{i % 7}", i, ["CNC", "Press", None][i % 3], 30 + i % 5, int(i % 4 == 0)) for i in range(400)]
+    runs = spark.createDataFrame(rows, RUNS).mapInPandas(seen, RUNS)
+    cycle, split = modeling._cycle(runs)
+    found = M.mae(cycle.model, split).first()
+    assert read.value == 400
+    risk, risk_split = modeling._risk(runs)
+    area = M.auc(spark, risk.model, risk_split).first()
+    assert read.value == 800
+    # the same figures come from the runs one by one
+    want = M.mae(cycle.model, FE.split_runs(runs)).first()
+    assert (found.test_rows, found.mae) == (want.test_rows, pytest.approx(want.mae))
+    want = M.auc(spark, risk.model, FE.stratified_split_runs(runs)).first()
+    assert (area.test_rows, area.auc) == (want.test_rows, pytest.approx(want.auc))
+
+
 def test_saved_model_is_trained_once_per_data(spark, sf001):
     runs = training.machine_runs(spark, sf001)
     found = modeling.predict_cycle_time(spark, sf001).orderBy("plant_id", "machine_id").collect()
