@@ -148,7 +148,7 @@ def train_breakdown_risk_model(spark: SparkSession, base: str) -> DataFrame:
 @job
 def evaluate_cycle_time_mae(spark: SparkSession, base: str) -> DataFrame:
     """Held-out mean absolute error of the cycle-time model."""
-    runs = cached_runs(Tables(spark, base))
+    runs = runs_of(Tables(spark, base))
     trained, split = _cycle(runs)
     return M.mae(trained.model, split).select(F.col("test_rows").cast("long"), "mae")
 
