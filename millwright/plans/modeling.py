@@ -205,7 +205,7 @@ def forecast_run_ends(spark: SparkSession, base: str) -> DataFrame:
 def model_save_load_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Predictions of the trained and of the saved-then-loaded cycle-time model, per machine."""
     t = Tables(spark, base)
-    trained, _ = _cycle(cached_runs(t))
+    trained, _ = _cycle(runs_of(t))
     path = f"{run_dir(spark, 'models')}/cycle_time"
     M.save(trained.model, path)
     loaded = M.load(path)
