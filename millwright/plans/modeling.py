@@ -247,15 +247,18 @@ def monitor_cycle_time_model(
     The model learns from all runs that ended before ``trained_until`` (a time with its zone)
     and is then only loaded. Types that it never saw are predicted as a NULL type is.
     """
-    runs = cached_runs(Tables(spark, base))
-    before = F.col("ended_at") < F.lit(trained_until)
-    past = runs.filter(before)
+    runs = runs_of(Tables(spark, base)).select(
+        "*", (F.col("ended_at") < F.lit(trained_until)).alias("before"), utc_day(F.col("ended_at")).alias("ended_on")
+    )
+    runs = M.counted(runs, "before", "ended_on")
+    past = runs.filter("before")
     path = f"{run_dir(spark, 'models')}/cycle_time"
     M.save(M.train_cycle_time(past, past.withColumn("is_test", F.lit(False))).model, path)
-    scored = M.predict_minutes(M.load(path), runs.filter(~before))
-    return scored.groupBy(utc_day(F.col("ended_at")).alias("ended_on"), "type").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.avg("duration_minutes").alias("mean_minutes"),
+    scored = M.predict_minutes(M.load(path), runs.filter("not before"))
+    minutes = F.sum(F.col("duration_minutes") * F.col("times")) / F.sum("times")
+    return scored.groupBy("ended_on", "type").agg(
+        F.sum("times").alias("runs"),
+        minutes.alias("mean_minutes"),
         F.first("predicted_minutes").alias("predicted_minutes"),
-        F.avg(F.abs(F.col("duration_minutes") - F.col("predicted_minutes"))).alias("mae"),
+        M.mean_error(F.col("times")).alias("mae"),
     )
