@@ -124,11 +124,11 @@ def _breakdowns(runs: DataFrame) -> int:
 @job
 def train_cycle_time_model(spark: SparkSession, base: str) -> DataFrame:
     """Trains, evaluates and saves the cycle-time model; its prediction per type level."""
-    runs = cached_runs(Tables(spark, base))
+    runs = runs_of(Tables(spark, base))
     trained, split = _cycle(runs)
     M.save(trained.model, f"{run_dir(spark, 'models')}/cycle_time")
     err = M.mae(trained.model, split).first()
-    append_report(spark, [_report_row(trained, _breakdowns(runs), "mae", err["mae"])])
+    append_report(spark, [_report_row(trained, _breakdowns(split), "mae", err["mae"])])
     scored = M.predict_minutes(trained.model, M.per_level(spark, trained.model))
     return scored.select("type", "predicted_minutes")
 
