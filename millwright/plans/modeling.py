@@ -224,9 +224,9 @@ def model_save_load_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 @job
 def training_report(spark: SparkSession, base: str) -> DataFrame:
     """Trains both models and appends one record per model to the metrics table."""
-    runs = cached_runs(Tables(spark, base))
-    breakdowns = _breakdowns(runs)
+    runs = runs_of(Tables(spark, base))
     cycle, cycle_split = _cycle(runs)
+    breakdowns = _breakdowns(cycle_split)
     risk, risk_split = _risk(runs)
     err = M.mae(cycle.model, cycle_split).first()["mae"]
     a = M.auc(spark, risk.model, risk_split).first()["auc"]
