@@ -136,11 +136,11 @@ def train_cycle_time_model(spark: SparkSession, base: str) -> DataFrame:
 @job
 def train_breakdown_risk_model(spark: SparkSession, base: str) -> DataFrame:
     """Trains, evaluates and saves the breakdown-risk model; its probability per type level."""
-    runs = cached_runs(Tables(spark, base))
+    runs = runs_of(Tables(spark, base))
     trained, split = _risk(runs)
     M.save(trained.model, f"{run_dir(spark, 'models')}/breakdown_risk")
     a = M.auc(spark, trained.model, split).first()
-    append_report(spark, [_report_row(trained, _breakdowns(runs), "auc", a["auc"])])
+    append_report(spark, [_report_row(trained, _breakdowns(split), "auc", a["auc"])])
     scored = M.predict_risk(trained.model, M.per_level(spark, trained.model))
     return scored.select("type", "breakdown_probability")
 
