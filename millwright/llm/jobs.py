@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millwright.llm import (
     bpe,
@@ -24,7 +25,7 @@ from millwright.llm import (
     token_files,
     toxicity,
 )
-from millwright.llm.batches import written
+from millwright.llm.batches import schema_with, written
 from millwright.session import run_dir
 
 
@@ -119,14 +120,30 @@ def main_texts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
-    """Documents stored by their source, moved into shards of equal bytes with the fewest moves."""
-    docs = read(spark, base, "documents").select(
-        "doc_id",
-        sharding.text_bytes("text").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.pmod(F.xxhash64("source"), F.lit(shards)).cast("int").alias("old_shard"),
-    )
-    return sharding.reshard(docs, shards).select(
+    """Documents stored by their source, moved into shards of equal bytes with the fewest moves.
+
+    Shards whose documents change are written anew, whole texts included, and described as
+    read back from their files.
+    """
+
+    def described(docs: DataFrame, *more: str) -> DataFrame:
+        return docs.select(
+            "doc_id",
+            sharding.text_bytes("text").alias("size"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+            F.pmod(F.xxhash64("source"), F.lit(shards)).cast("int").alias("old_shard"),
+            *more,
+        )
+
+    # ids may repeat or be missing, a row's place in its file does not
+    origin = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = read(spark, base, "documents").select("*", origin.alias("origin"))
+    placed = written(sharding.reshard(described(docs, "origin"), shards), "shards")
+    path = f"{run_dir(spark, 'resharded')}/documents"
+    changed = sharding.rewrite_shards(docs, placed, path, key="origin").written
+    stored = spark.read.schema(schema_with(docs, slot=T.LongType(), shard=T.IntegerType())).parquet(path)
+    unchanged = placed.where(~F.col("shard").isin(changed)).drop("origin")
+    return described(stored, "shard", "slot").unionByName(unchanged).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -115,12 +115,13 @@ def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "do
 
     Returns the numbers of the shards written and of those that lost all their documents: the
     old files of both are out of date. Other shards aren't written; their files stay valid.
-    ``key`` must name each document.
+    ``key`` must name each document. Its ``slot`` is stored with it if it has one.
     """
     kinds = placed.groupBy("old_shard", "shard").agg(F.count("*").alias("rows")).select("old_shard", "shard").collect()
     changed = {n for r in kinds if r.shard != r.old_shard for n in r}
     filled = {r.shard for r in kinds}
     numbers = sorted(changed & filled)
-    rows = docs.join(placed.where(F.col("shard").isin(numbers)).select(key, "shard"), key)
+    place = [c for c in ("slot", "shard") if c in placed.columns]
+    rows = docs.join(placed.where(F.col("shard").isin(numbers)).select(key, *place), key)
     rows.write.partitionBy("shard").parquet(path)
     return Rewritten(numbers, sorted(changed - filled))

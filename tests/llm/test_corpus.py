@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from millwright.llm import decontamination, near_duplicates, sharding
+from millwright.llm import decontamination, jobs, near_duplicates, sharding
 
 
 def sentence(draw, n=60):
@@ -185,6 +185,19 @@ def test_only_changed_shards_are_written(spark, tmp_path):
     assert sharding.rewrite_shards(docs, fewer, str(tmp_path / "fewer")) == ([1], [2])
 
 
+def test_moved_documents_are_stored_in_their_new_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "run_dir", lambda _, purpose: str(tmp_path / purpose))
+    rows = [(i % 90 or None, f"text {i // 2} " + "é" * (i % 7), f"s{i % 3}") for i in range(300)] + [(5, None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.balanced_shards(spark, str(tmp_path)).toPandas()
+    stored = spark.read.parquet(str(tmp_path / "resharded" / "documents"))
+    assert sorted(map(repr, stored.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    assert {(r.shard, r.slot) for r in stored.collect()} == set(zip(found["shard"], found["slot"]))
+    assert found["size"].sum() == sum(len((t or "").encode()) + 1 for _, t, _ in rows)
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
+
+
 def test_the_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     left = corpus_pipeline.run(spark, sf001)
