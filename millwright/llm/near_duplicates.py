@@ -4,13 +4,16 @@ A text is its runs of five words, each labelled with how often it occurred befor
 two are equal. A sketch takes the few with the smallest hashes and keeps their text order;
 texts that agree in a sketch share both wording and sequence. Such candidates are aligned
 within a band and linked from a similarity of 0.8 on. Groups of links are joined to classes.
+
+Texts are first compared with one hub for each sketch. All pairs that agree in a sketch and
+are still in different classes are compared after that, so no link between them is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,8 +24,10 @@ SIMILAR = 0.8
 SKETCHES = 16
 #: Shingles in a sketch: more of them make chance meetings rarer, and so do fewer sketches.
 ORDERED = 3
-#: Texts before it that a text is compared with in a sorted group.
-CLOSE = 4
+#: Bits of a text's outline, in whole 64-bit numbers.
+OUTLINE = 1024
+#: Large groups of texts are compared in parts of about this many.
+PART_ROWS = 4000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Texts with more shingles are sketched one hash function at a time, to save memory.
 LONG = 20_000
@@ -76,6 +81,12 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def outline(own: np.ndarray) -> np.ndarray:
+    """Bits that each shingle flips one of: two texts differ in at least as many shingles as bits."""
+    flips = np.bincount((mixed(own) % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE)
+    return np.packbits((flips & 1).astype(bool)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shared shingles in the same order, as a part of all shingles of both.
 
@@ -101,18 +112,28 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """One row for each different text: its hash, least id and sketches (none without words)."""
+    """One row for each different text: its hash, least id, sketches (none without words),
+    number of shingles and outline."""
 
     def run(batches):
         for batch, texts in slices(batches):
-            sketches = [sketch(s) if len(s) else s.view(np.int64) for s in shingles(texts)]
+            each = shingles(texts)
+            sketches = [sketch(s) if len(s) else s.view(np.int64) for s in each]
+            numbers = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("node"), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["id", "node", "sketches"],
+                [
+                    batch.column("id"),
+                    batch.column("node"),
+                    pa.array(sketches, numbers),
+                    pa.array([len(s) for s in each], pa.int64()),
+                    pa.array([outline(s) for s in each], numbers),
+                ],
+                names=["id", "node", "sketches", "shingles", "outline"],
             )
 
-    each = docs.mapInArrow(run, "id long, node long, sketches array<long>")
-    return each.groupBy("node").agg(F.min("id").alias("id"), F.first("sketches").alias("sketches"))
+    each = docs.mapInArrow(run, "id long, node long, sketches array<long>, shingles long, outline array<long>")
+    first = [F.first(c).alias(c) for c in ("sketches", "shingles", "outline")]
+    return each.groupBy("node").agg(F.min("id").alias("id"), *first)
 
 
 def candidates(texts: DataFrame) -> DataFrame:
@@ -137,33 +158,45 @@ def candidates(texts: DataFrame) -> DataFrame:
     return ranked.join(hubs, ["slot", "value"]).where("node != hub").select("node", "hub").distinct()
 
 
-def neighbours(texts: DataFrame, roots: DataFrame, gap: int) -> DataFrame:
-    """Pairs still apart that stand close together when texts are sorted by their sketches.
+def may_link() -> Column:
+    """False only for pairs that are less similar than 0.8: others differ in at most a ninth of
+    the shingles of both, and so do their outlines."""
+    bits = (F.bit_count(F.get("outline", F.lit(i)).bitwiseXOR(F.get("hub_outline", F.lit(i)))) for i in range(OUTLINE // 64))
+    return sum(bits, F.lit(0)) * 9 <= F.col("shingles") + F.col("hub_shingles")
+
+
+def as_hub(rows: DataFrame, *shared: str) -> DataFrame:
+    """The rows with ``hub`` for ``node`` and before the names of the columns not ``shared``."""
+    names = {c: "hub" if c == "node" else f"hub_{c}" for c in rows.columns if c not in shared}
+    return rows.withColumnsRenamed(names)
 
-    Texts that agree in a sketch and in the one ``gap`` further on form a group, sorted by the
-    sketches after those: the longer two texts agree, the closer they stand. Each text meets
-    the ``CLOSE`` before it, so pairs grow in line with the texts. Large groups are split by
-    the next sketch, which parts no texts that agree in it.
-    """
 
-    def after(i: Column, steps: int) -> Column:
-        return F.get("sketches", (i + steps) % SKETCHES)
+def plausible(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that are worth an alignment."""
+    outlines = texts.select("node", "shingles", "outline")
+    return pairs.join(outlines, "node").join(as_hub(outlines), "hub").where(may_link()).select("node", "hub")
 
-    keys = F.transform(
-        "sketches",
-        lambda s, i: F.struct(
-            F.xxhash64(i, s, after(i, gap)).alias("group"), after(i, gap + 1).alias("next"), after(i, gap + 2).alias("last")
-        ),
+
+def pairs_apart(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs that agree in a sketch, are in different classes and may be linked.
+
+    ``agreed`` is the number of sketches in which they agree. The texts of a large group are
+    dealt into parts, and each two parts are compared on their own.
+    """
+    rows = texts.join(roots, "node").select("node", "root", "shingles", "outline", F.posexplode("sketches").alias("slot", "value"))
+    groups = rows.groupBy("slot", "value").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / PART_ROWS).alias("parts")
     )
-    rows = texts.where(F.size("sketches") > 0).join(roots, "node").select("node", "root", F.explode(keys).alias("k"))
-    rows = rows.select("node", "root", "k.*")
-    apart = rows.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    order = Window.partitionBy("group", F.pmod("next", F.lit(64))).orderBy("next", "last", "node")
-    before = F.array(*(F.lag(F.struct("node", "root"), k).over(order) for k in range(1, CLOSE + 1)))
-    near = rows.join(apart, "group", "left_semi").select("node", "root", before.alias("before"))
-    others = F.filter("before", lambda other: other["root"] != F.col("root"))
-    near = near.select("node", F.explode(others).alias("other"))
-    return near.select("node", F.col("other.node").alias("hub")).distinct()
+    rows = rows.join(groups.where("least != most").drop("least", "most"), ["slot", "value"])
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    left = rows.withColumn("second", F.explode(F.sequence("part", F.col("parts") - 1))).withColumnRenamed("part", "first")
+    right = rows.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), "part"))).withColumnRenamed("part", "second")
+    keys = ["slot", "value", "first", "second"]
+    both = left.drop("parts").join(as_hub(right.drop("parts"), *keys), keys)
+    once = (F.col("first") < F.col("second")) | (F.col("node") < F.col("hub"))
+    both = both.where(once & (F.col("root") != F.col("hub_root")) & may_link())
+    pair = [F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")]
+    return both.groupBy(*pair).agg(F.count("*").alias("agreed"))
 
 
 def stored_shingles(texts: DataFrame) -> DataFrame:
@@ -193,26 +226,33 @@ def links(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, "node long, hub long")
 
 
+def joined_classes(roots: DataFrame, new: DataFrame) -> DataFrame:
+    """``roots`` after the classes of each pair of ``new`` have become one."""
+    # classes are joined, not their texts
+    pairs = new.join(roots, "node").join(as_hub(roots), "hub").select(F.col("root").alias("node"), F.col("hub_root").alias("hub"))
+    moved = components(pairs.distinct()).select(F.col("node").alias("root"), F.col("root").alias("least"))
+    roots = roots.join(moved, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return written(roots, "near-duplicate-roots")
+
+
 def linked(texts: DataFrame, runs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The class of each text of ``pairs``, as ``node`` and ``root``.
 
-    Texts unlike the hubs of their groups are then compared with their neighbours, in another
-    order each time, until a whole order brings no new link.
+    Of the pairs left apart by the hubs, each text's closest one is compared first. That joins
+    most classes, and only pairs that are apart even then have to be compared as well.
     """
     members = pairs.select("node").union(pairs.select("hub")).distinct()
-    roots = members.join(components(links(runs, pairs)), "node", "left")
+    roots = members.join(components(links(runs, plausible(texts, pairs))), "node", "left")
     roots = written(roots.withColumn("root", F.coalesce("root", "node")), "near-duplicate-roots")
-    for gap in range(1, SKETCHES):
-        new = written(links(runs, neighbours(texts, roots, gap)), "near-duplicate-edges")
-        if new.isEmpty():
-            break
-        # classes are joined, not their texts
-        of_hub = roots.select(F.col("node").alias("hub"), F.col("root").alias("other"))
-        joined = new.join(roots, "node").join(of_hub, "hub").select(F.col("root").alias("node"), F.col("other").alias("hub"))
-        moved = components(joined.distinct()).select(F.col("node").alias("root"), F.col("root").alias("least"))
-        roots = roots.join(moved, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-        roots = written(roots, "near-duplicate-roots")
-    return roots
+    apart = written(pairs_apart(texts, roots), "near-duplicate-apart")
+    either = apart.union(apart.select("hub", "node", "agreed"))
+    closest = either.groupBy("node").agg(F.max(F.struct("agreed", "hub"))["hub"].alias("hub"))
+    closest = closest.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+    closest = written(closest, "near-duplicate-closest")
+    roots = joined_classes(roots, written(links(runs, closest), "near-duplicate-edges"))
+    rest = apart.join(closest, ["node", "hub"], "left_anti").join(roots, "node").join(as_hub(roots), "hub")
+    rest = rest.where("root != hub_root").select("node", "hub")
+    return joined_classes(roots, written(links(runs, rest), "near-duplicate-edges"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -59,6 +59,20 @@ def test_classes_of_a_large_family_are_those_of_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(least))
 
 
+@pytest.mark.parametrize("part_rows", [4000, 50])
+def test_links_among_many_texts_that_are_almost_alike_are_found(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", part_rows)
+    draw = random.Random(5)
+    shared, texts = sentence(draw, 172), []
+    for _ in range(150):  # 0.75 to all others, 0.81 to each other
+        own = sentence(draw, 8)
+        texts += [f"{shared} {own} {sentence(draw, 20)}" for _ in range(2)]
+    a, b, c = near_duplicates.shingles(pa.array(texts[:3]))
+    assert near_duplicates.similarity(a, b) > near_duplicates.SIMILAR > near_duplicates.similarity(b, c)
+    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_one_document_of_each_class_stays(copies):
     kept = near_duplicates.keep_one(copies)
     assert kept.columns == copies.columns
