@@ -17,9 +17,9 @@ sees at most ``cap`` orders and ``cap`` slots of one plant.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +33,14 @@ from millwright.operators.state import (
     OPEN_ORDERS_SQL,
     REFERENCE_NOW_SQL,
 )
+from millwright.session import ensure_checkpoint_dir
 
 DEFAULT_CAP = 30
 DEFAULT_HORIZON = 600
 FALLBACK_DUE_HOURS = 24
 PLANT = ["plant_id"]
+#: Plants whose orders and slots a task holds as Python objects at a time.
+SOLVED_AT_ONCE = 200
 
 
 # ---------------------------------------------------------------- orders
@@ -154,7 +157,9 @@ class TypeMinutes:
     @classmethod
     def from_runs(cls, runs: DataFrame) -> "TypeMinutes":
         """Mean run length per type; others get that of runs without a type, else of all runs."""
+        ensure_checkpoint_dir(runs.sparkSession)
         totals = runs.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_minutes").alias("s"))
+        totals = totals.checkpoint()  # one row per type, so that the runs are computed once
         untyped = F.col("type").isNull()
         mean = F.coalesce(
             F.try_divide(F.sum(F.when(untyped, F.col("s"))), F.sum(F.when(untyped, F.col("n")))),
@@ -315,31 +320,22 @@ def interleave_schedule(
     return int(f[r][n]), order
 
 
-def _solve_plant(keys: tuple, orders: pd.DataFrame, slots: pd.DataFrame, out_cols) -> pd.DataFrame:
-    n = len(orders)
-    if n == 0 or len(slots) < n:
-        return pd.DataFrame(columns=out_cols)
-    slots = slots.sort_values("slot_rank").head(n)
-    ends = [int(x) for x in slots["end_minutes"]]
-    machines = list(slots["machine_id"])
-    rows = sorted(
-        zip(orders["due_minutes"].astype(int), orders["pick_rank"].astype(int), orders["order_id"], orders["weight"].astype(int))
-    )
-    weights = sorted({w for _, _, _, w in rows})
+def _solve_plant(orders: list[dict], slots: list[dict]) -> list[tuple]:
+    """The rows of one plant without its keys; ``slots`` are in order and at least as many."""
+    rows = sorted((o["due_minutes"], o["pick_rank"], o["order_id"], o["weight"]) for o in orders)
+    weights = sorted({r[3] for r in rows})
     if len(weights) > 2:
         raise ValueError("the interleaving solve supports at most two tardiness weights")
     heavy_w, light_w = weights[-1], weights[0]
     heavy = [r for r in rows if r[3] == heavy_w] if len(weights) == 2 else []
     light = [r for r in rows if r[3] == light_w] if len(weights) == 2 else rows
-    objective, placement = interleave_schedule(
-        [r[0] for r in heavy], [r[0] for r in light], ends, heavy_w, light_w
-    )
+    ends = [s["end_minutes"] for s in slots[: len(rows)]]
+    objective, placement = interleave_schedule([r[0] for r in heavy], [r[0] for r in light], ends, heavy_w, light_w)
     out = []
-    for pos, (which, idx) in enumerate(placement):
+    for slot, end, (which, idx) in zip(slots, ends, placement):
         due, _, order_id, weight = (heavy if which == "h" else light)[idx]
-        end = ends[pos]
-        out.append((*keys, order_id, machines[pos], end, max(0, end - due), weight, objective))
-    return pd.DataFrame(out, columns=out_cols)
+        out.append((order_id, slot["machine_id"], end, max(0, end - due), weight, objective))
+    return out
 
 
 def assign_orders(
@@ -352,8 +348,9 @@ def assign_orders(
 
     Groups with fewer slots than orders are infeasible and give no rows. Every row carries
     its group's ``objective``. ``keys`` may add scenario columns in front of ``plant_id``.
-    Both sides are hash-partitioned on the keys into ``partitions`` parts (default: the
-    session's shuffle partitions), so the many small solves spread over all tasks.
+    Each group becomes one row with its few orders and slots. These rows are dealt by their
+    keys into ``partitions`` parts (default: the session's shuffle partitions), so the many
+    small solves spread over all tasks, and a task solves them batch by batch.
     """
     keys = list(keys)
     key_fields = [selected.schema[k] for k in keys]
@@ -368,15 +365,27 @@ def assign_orders(
             T.StructField("objective", T.LongType()),
         ]
     )
-    out_cols = schema.fieldNames()
 
-    def solve(key: tuple, orders: pd.DataFrame, plant_slots: pd.DataFrame) -> pd.DataFrame:
-        return _solve_plant(tuple(key), orders, plant_slots, out_cols)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types = [batch.schema.field(k).type for k in keys]
+            types += [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+            for start in range(0, batch.num_rows, SOLVED_AT_ONCE):
+                rows = []
+                for group in batch.slice(start, SOLVED_AT_ONCE).to_pylist():
+                    own = tuple(group[k] for k in keys)
+                    rows += [own + r for r in _solve_plant(group["_orders"], group["_slots"])]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=schema.names)
 
     n = partitions or int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    o = selected.select(*keys, "order_id", "pick_rank", "weight", "due_minutes").repartition(n, *keys)
-    s = slots.select(*keys, "machine_id", "end_minutes", "slot_rank").repartition(n, *keys)
-    return o.groupBy(*keys).cogroup(s.groupBy(*keys)).applyInPandas(solve, schema)
+    order = F.struct(*(F.col(c).cast("int").alias(c) for c in ("pick_rank", "weight", "due_minutes")), "order_id")
+    o = selected.groupBy(*keys).agg(F.collect_list(order).alias("_orders"))
+    slot = F.struct("slot_rank", "machine_id", F.col("end_minutes").cast("int").alias("end_minutes"))
+    s = slots.groupBy(*keys).agg(F.array_sort(F.collect_list(slot)).alias("_slots"))
+    s = s.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    groups = o.join(s, same).where(F.size("_slots") >= F.size("_orders")).select(*keys, "_orders", "_slots")
+    return groups.repartition(n, *keys).mapInArrow(solve, schema)
 
 
 def weighted_tardiness(assignment: DataFrame, keys: Sequence[str] = ("plant_id",)) -> DataFrame:

@@ -115,3 +115,18 @@ def test_assignment_obeys_rules(spark, sf001):
 def test_objective_matches_recursive_sql(spark, request, folder, fn, sql):
     base = request.getfixturevalue(folder)
     assert_same(fn(spark, base), duck(base), sql)
+
+
+def test_mean_run_lengths_read_the_runs_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("mill", 10.0), ("mill", 20.0), (None, 5.0)], "type string, duration_minutes double")
+    minutes = S.TypeMinutes.from_runs(rows.mapInPandas(count, rows.schema))
+    machines = spark.createDataFrame([(1, "mill"), (2, "saw")], "machine_id long, type string")
+    assert {r.machine_id: r.type_minutes for r in minutes.joined(machines).collect()} == {1: 15.0, 2: 5.0}
+    assert seen.value == 3
