@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.schemas import TABLES
 
@@ -34,11 +35,14 @@ class Tables:
 
 
 class PlantTables:
-    """The tables of a folder restricted to some plants (a semi-join on plant_id)."""
+    """The tables of a folder restricted to some plants (a semi-join on plant_id).
+
+    The plants' numbers are sent to all tasks, so that histories are neither shuffled nor sorted.
+    """
 
     def __init__(self, tables: Tables, plants: DataFrame):
         self._t = tables
         self._plants = plants
 
     def __getattr__(self, name: str) -> DataFrame:
-        return getattr(self._t, name).join(self._plants, "plant_id", "left_semi")
+        return getattr(self._t, name).join(F.broadcast(self._plants), "plant_id", "left_semi")

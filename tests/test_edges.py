@@ -14,7 +14,7 @@ from millwright.sources import history, messages, sinks
 from millwright.streaming import disruptions as SD
 from millwright.streaming import reschedule as SR
 from millwright.streaming.sources import table_stream
-from millwright.sources.tables import Tables
+from millwright.sources.tables import PlantTables, Tables
 
 
 def test_a_table_in_a_folder_streams_like_one_in_a_file(spark, sf001, tmp_path):
@@ -114,3 +114,15 @@ def test_missing_and_unseen_types_encode_as_all_zeros(spark):
     frame = spark.createDataFrame([("Press",), (None,), ("new",)], "type string")
     found = M._encoder(runs).transform(frame).collect()
     assert [r.features.toArray().tolist() for r in found] == [[0, 1], [0, 0], [0, 0]]
+
+
+def test_histories_of_some_plants_are_not_shuffled(spark, sf001):
+    plants = spark.createDataFrame([(1,), (2,)], "plant_id long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = PlantTables(Tables(spark, sf001), plants).machine_status_log
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert {r.plant_id for r in rows.select("plant_id").distinct().collect()} <= {1, 2}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
