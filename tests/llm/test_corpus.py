@@ -69,8 +69,12 @@ def test_links_among_many_texts_that_are_almost_alike_are_found(spark, monkeypat
         texts += [f"{shared} {own} {sentence(draw, 20)}" for _ in range(2)]
     a, b, c = near_duplicates.shingles(pa.array(texts[:3]))
     assert near_duplicates.similarity(a, b) > near_duplicates.SIMILAR > near_duplicates.similarity(b, c)
-    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.classes(docs)
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 for i in range(300)}
+    if part_rows == 4000:
+        kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 300, 2))
 
 
 def test_one_document_of_each_class_stays(copies):
