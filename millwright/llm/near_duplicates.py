@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from millwright.llm.batches import slices, split_words, written
+from millwright.llm.batches import batches_of, slices, split_words, written
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -28,6 +28,8 @@ ORDERED = 3
 OUTLINE = 1024
 #: Large groups of texts are compared in parts of about this many.
 PART_ROWS = 4000
+#: Texts, or pairs of texts with all their shingles, that a task compares at once.
+BATCH_ROWS = 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Texts with more shingles are sketched one hash function at a time, to save memory.
 LONG = 20_000
@@ -137,7 +139,9 @@ def sketched(docs: DataFrame) -> DataFrame:
 
 
 def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs that agree in a sketch: every text with the hub of each of its groups.
+    """First pairs to compare: every text with the hub of each of its groups.
+
+    ``pairs_apart`` finds all other pairs that agree in a sketch and are not joined by these.
 
     The hub is the text that meets most others in all its sketches, which is the original
     among edited copies. A group is met a second time by the next sketch as well; these
@@ -207,11 +211,15 @@ def stored_shingles(texts: DataFrame) -> DataFrame:
             packed = [s.tobytes() for s in shingles(part)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "runs"])
 
-    return written(texts.mapInArrow(run, "node long, runs binary"), "near-duplicate-runs")
+    with batches_of(texts.sparkSession, BATCH_ROWS):
+        return written(texts.mapInArrow(run, "node long, runs binary"), "near-duplicate-runs")
 
 
 def links(runs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose aligned similarity reaches the threshold; ``runs`` has every text of them."""
+    """The pairs whose aligned similarity reaches the threshold; ``runs`` has every text of them.
+
+    They are written at once, in small batches: a row holds the shingles of two whole texts.
+    """
 
     def verify(batches):
         for batch in batches:
@@ -223,7 +231,8 @@ def links(runs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     hub_runs = runs.select(F.col("node").alias("hub"), F.col("runs").alias("hub_runs"))
     both = pairs.join(runs, "node").join(hub_runs, "hub").select("node", "hub", "runs", "hub_runs")
-    return both.mapInArrow(verify, "node long, hub long")
+    with batches_of(pairs.sparkSession, BATCH_ROWS):
+        return written(both.mapInArrow(verify, "node long, hub long"), "near-duplicate-edges")
 
 
 def joined_classes(roots: DataFrame, new: DataFrame) -> DataFrame:
@@ -249,10 +258,10 @@ def linked(texts: DataFrame, runs: DataFrame, pairs: DataFrame) -> DataFrame:
     closest = either.groupBy("node").agg(F.max(F.struct("agreed", "hub"))["hub"].alias("hub"))
     closest = closest.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
     closest = written(closest, "near-duplicate-closest")
-    roots = joined_classes(roots, written(links(runs, closest), "near-duplicate-edges"))
+    roots = joined_classes(roots, links(runs, closest))
     rest = apart.join(closest, ["node", "hub"], "left_anti").join(roots, "node").join(as_hub(roots), "hub")
     rest = rest.where("root != hub_root").select("node", "hub")
-    return joined_classes(roots, written(links(runs, rest), "near-duplicate-edges"))
+    return joined_classes(roots, links(runs, rest))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -287,7 +296,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
         F.coalesce(F.col(text), F.lit("")).alias("text"),
         F.xxhash64(text).alias("node"),
     )
-    texts = written(sketched(rows), "near-duplicate-sketches")
+    with batches_of(docs.sparkSession, BATCH_ROWS):
+        texts = written(sketched(rows), "near-duplicate-sketches")
     pairs = written(candidates(texts), "near-duplicate-pairs")
     firsts = texts.select("node", "id")
     # of documents with equal texts, the first stands for all

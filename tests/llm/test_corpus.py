@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from millwright.llm import decontamination, jobs, near_duplicates, sharding
+from millwright.llm import batches, decontamination, jobs, near_duplicates, sharding
 
 
 def sentence(draw, n=60):
@@ -85,6 +85,20 @@ def test_one_document_of_each_class_stays(copies):
     assert near_duplicates.keep_one(copies.where("false")).count() == 0
 
 
+def test_whole_texts_and_their_shingles_reach_tasks_in_small_batches(spark, copies, monkeypatch):
+    usual, seen = spark.conf.get(batches.ARROW_ROWS), {}
+
+    def written(df, purpose):
+        seen.setdefault(purpose, set()).add(int(spark.conf.get(batches.ARROW_ROWS)))
+        return batches.written(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "written", written)
+    near_duplicates.classes(copies)
+    for purpose in ("sketches", "runs", "edges"):
+        assert seen[f"near-duplicate-{purpose}"] == {near_duplicates.BATCH_ROWS}
+    assert spark.conf.get(batches.ARROW_ROWS) == usual
+
+
 def test_chains_of_links_form_one_class(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)]
     found = near_duplicates.components(spark.createDataFrame(edges, "node long, hub long"))
