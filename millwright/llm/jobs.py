@@ -25,7 +25,7 @@ from millwright.llm import (
     token_files,
     toxicity,
 )
-from millwright.llm.batches import schema_with, written
+from millwright.llm.batches import batches_of, schema_with, written
 from millwright.session import run_dir
 
 
@@ -165,7 +165,7 @@ def stored_tokens(spark: SparkSession, base: str, end_id: int = 2) -> DataFrame:
         F.floor(F.octet_length("tokens") / 4).alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
-    with token_files.batches_of(spark, 4):
+    with batches_of(spark, 4):
         return written(found, "tokens")
 
 

@@ -19,7 +19,7 @@ One row of a token table is one block:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from millwright.llm.batches import slices
-from millwright.llm.bpe import read_tokenizer
+from millwright.llm.batches import batches_of, slices
+from millwright.llm.bpe import byte_letters, read_tokenizer
 
 #: A block is closed after the document that brings it to so many tokens.
 BLOCK_TOKENS = 1 << 19
@@ -40,13 +40,10 @@ LEAST_USES = 16
 #: Replacing ends with a round that shortens the sequence by less than this share.
 LEAST_GAIN = 0.05
 #: Stretches of text that an encoder remembers.
-REMEMBERED = 600_000
-#: The library needs some hundred bytes for each token of what it encodes at once.
-LEARNT_AT_ONCE = 5_000
+REMEMBERED = 400_000
 #: Bytes of text encoded at once, or one longer text, and the most rows sent to a task at once.
-SLICE_BYTES = 4 << 20
-BATCH_ROWS = 1000
-ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SLICE_BYTES = 8 << 20
+BATCH_ROWS = 2500
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -58,6 +55,12 @@ def unpack(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from ``first[i]`` on, for each i in turn."""
+    ends = np.cumsum(counts)
+    return np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Grammar:
     """A sequence of symbols; symbol ``terminals + i`` stands for the pair ``left[i], right[i]``."""
 
@@ -77,6 +80,15 @@ class Grammar:
         low, high = np.searchsorted(ends, [first, past - 1], side="right")
         start = int(ends[low] - sizes[low])
         symbols = self.sequence[low : high + 1]
+        # each rule is expanded once and then copied to its places
+        known, numbers = np.unique(symbols[rules[low : high + 1]], return_inverse=True)
+        pool = np.concatenate((np.arange(self.terminals), self._expanded(known)))
+        begins = symbols.copy()
+        own = self.lengths[known - self.terminals]
+        begins[rules[low : high + 1]] = (self.terminals + np.cumsum(own) - own)[numbers]
+        return pool[spread(begins, sizes[low : high + 1])][first - start : past - start]
+
+    def _expanded(self, symbols: np.ndarray) -> np.ndarray:
         while (rules := symbols >= self.terminals).any():
             places = np.cumsum(1 + rules) - 1 - rules
             wider = np.empty(len(symbols) + np.count_nonzero(rules), np.int64)
@@ -84,7 +96,7 @@ class Grammar:
             pairs = symbols[rules] - self.terminals
             wider[places[rules]], wider[places[rules] + 1] = self.left[pairs], self.right[pairs]
             symbols = wider
-        return symbols[first - start : past - start]
+        return symbols
 
 
 def frequent_pairs(sequence: np.ndarray, turn: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,27 +106,33 @@ def frequent_pairs(sequence: np.ndarray, turn: int, least: int) -> tuple[np.ndar
     deals them anew. Of overlapping places the more frequent pair wins, in a run of equal
     symbols every second place.
     """
-    a, b = sequence[:-1], sequence[1:]
     bits = min(24, max(12, len(sequence).bit_length() - 1))
     narrow = sequence.astype(np.uint32)
     mixed = (narrow[:-1] * np.uint32(0x9E3779B1 + 2 * turn) ^ narrow[1:]) * np.uint32(0x85EBCA77)
     slot = (mixed >> np.uint32(32 - bits)).astype(np.int64)
     often = np.flatnonzero((np.bincount(slot, minlength=1 << bits) >= least)[slot])
-    holder = np.zeros(1 << bits, np.int32)
-    holder[slot[often]] = often
-    own = holder[slot[often]]
-    often = often[(a[own] == a[often]) & (b[own] == b[often])]
-    uses = np.bincount(slot[often], minlength=1 << bits)
-    often = often[uses[slot[often]] >= least]
-    weight = np.zeros(len(sequence) + 1, np.int64)  # one more at each end
-    weight[often + 1] = uses[slot[often]] << bits | slot[often]
-    here, before, after = weight[often + 1], weight[often], weight[often + 2]
-    starts = np.maximum.accumulate(np.where(here != before, np.arange(len(often)), 0))
-    even = (np.arange(len(often)) - starts) % 2 == 0
-    chosen = often[even & (here >= before) & (here >= after)]
-    uses = np.bincount(slot[chosen], minlength=1 << bits)
-    chosen = chosen[uses[slot[chosen]] >= least]
-    return chosen, slot[chosen]
+    slot = slot[often]
+    pairs = narrow[often].astype(np.uint64) << np.uint64(32) | narrow[often + 1]
+    holder = np.zeros(1 << bits, np.uint64)
+    holder[slot] = pairs
+    own = np.flatnonzero(holder[slot] == pairs)
+    often, slot = often[own], slot[own]
+    uses = np.bincount(slot, minlength=1 << bits)[slot]
+    enough = np.flatnonzero(uses >= least)
+    often, slot, uses = often[enough], slot[enough], uses[enough]
+    here = uses << bits | slot
+    before, after = np.zeros_like(here), np.zeros_like(here)
+    touching = np.diff(often) == 1
+    before[1:], after[:-1] = here[:-1] * touching, here[1:] * touching
+    chosen = (here >= before) & (here >= after)
+    runs = here == before
+    if runs.any():
+        numbers = np.arange(len(often), dtype=np.int32)
+        chosen &= (numbers - np.maximum.accumulate(np.where(runs, 0, numbers))) & 1 == 0
+    chosen = np.flatnonzero(chosen)
+    often, slot = often[chosen], slot[chosen]
+    stay = np.bincount(slot, minlength=1 << bits)[slot] >= least
+    return often[stay], slot[stay]
 
 
 def compress(tokens: np.ndarray, least: int = LEAST_USES) -> Grammar:
@@ -125,7 +143,10 @@ def compress(tokens: np.ndarray, least: int = LEAST_USES) -> Grammar:
     turn, gain = 0, 1.0
     while gain >= LEAST_GAIN and len(sequence) > 1:
         places, pair = frequent_pairs(sequence, turn, least)
-        _, some, rule = np.unique(pair, return_index=True, return_inverse=True)
+        some = np.full(pair.max(initial=0) + 1, -1)
+        some[pair] = np.arange(len(pair))
+        rule = (np.cumsum(some >= 0) - 1)[pair]
+        some = some[some >= 0]
         first, second = sequence[places[some]], sequence[places[some] + 1]
         size = np.concatenate((np.ones(terminals, np.int64), lengths))
         sequence[places] = terminals + len(left) + rule
@@ -139,9 +160,28 @@ def compress(tokens: np.ndarray, least: int = LEAST_USES) -> Grammar:
     return Grammar(terminals, left, right, lengths, sequence)
 
 
-LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
-VISIBLE = np.array([32 < b < 127 for b in range(256)])
-STOP = np.array([chr(b) in ".,;:!?" for b in range(256)])
+#: Kinds of bytes, as bits.
+VISIBLE, LETTER, STOP, LINE, GAP, LATER, TWO, LATIN = (1 << i for i in range(8))
+
+
+def _kinds(byte: int) -> int:
+    return (
+        VISIBLE * (32 < byte < 127)
+        | LETTER * (byte < 128 and chr(byte).isalpha())
+        | STOP * (chr(byte) in ".,;:!?")
+        | LINE * (byte == 10)
+        | GAP * (byte in (10, 32))
+        | LATER * (127 < byte < 0xC0)
+        # two-byte characters from U+00C0 on are never white space
+        | TWO * (0xC2 < byte < 0xE0)
+        # up to U+024F all are letters but two signs
+        | LATIN * (0xC2 < byte < 0xCA)
+    )
+
+
+KINDS = bytes(map(_kinds, range(256)))
+#: The text of bytes, read as Latin-1, in the letters of a byte-level vocabulary.
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -150,11 +190,11 @@ def cuts(data: np.ndarray) -> np.ndarray:
     White space never joins what stands before it; a stop never joins a letter before it; a
     single line break never joins what follows.
     """
-    back = np.concatenate((np.zeros(2, np.uint8), data))
-    one, two = back[1:-1], back[:-2]
-    # two-byte characters from U+00C0 on are never white space
-    shown = VISIBLE[one] | (one > 127) & (two > 0xC2) & (two < 0xE0)
-    return ((data == 32) | (data == 10)) & shown | STOP[data] & LETTER[one] | (one == 10) & VISIBLE[two] & VISIBLE[data]
+    back = np.frombuffer(bytes(2) + data.tobytes().translate(KINDS), np.uint8)
+    here, one, two = back[2:], back[1:-1], back[:-2]
+    found = (here & GAP != 0) & ((one & VISIBLE != 0) | (one & LATER != 0) & (two & TWO != 0))
+    found |= (here & STOP != 0) & (one & LETTER != 0)
+    return found | (one & LINE != 0) & (two & here & VISIBLE != 0)
 
 
 class Encoder:
@@ -166,40 +206,45 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        added = {i: len(t.content.encode()) for i, t in self.library.get_added_tokens_decoder().items()}
-        # in a byte-level vocabulary each letter of an entry stands for one byte
-        entries = self.library.get_vocab(with_added_tokens=True)
-        self.bytes = np.zeros(max(entries.values()) + 1, np.int64)
-        for entry, i in entries.items():
-            self.bytes[i] = added.get(i, len(entry))
-        self.forget()
-
-    def forget(self) -> None:
+        self.plain = self.library.normalizer is None
         self.known = pa.array([], pa.string())
         self.ids, self.first, self.count = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.again = np.empty(0, bool)
+
+    def forget(self) -> None:
+        """Keeps the stretches that came again since they were learnt or last kept."""
+        again = np.flatnonzero(self.again)
+        self.known = self.known.take(pa.array(again))
+        counts = self.count[again]
+        self.ids = self.ids[spread(self.first[again], counts)]
+        self.first, self.count = np.cumsum(counts) - counts, counts
+        self.again = np.zeros(len(again), bool)
 
     def learn(self, new: pa.Array) -> None:
-        """Encodes new stretches: those with a clear start and end together, the others one by one."""
-        pool, firsts, counts, filled = [self.ids], [self.first], [self.count], len(self.ids)
-        for start in range(0, len(new), LEARNT_AT_ONCE):
-            stretches = new.slice(start, LEARNT_AT_ONCE).to_pylist()
-            clear = np.array([s[0] == " " and not s[-1].isspace() for s in stretches])
-            joined = [s for s, c in zip(stretches, clear) if c]
-            alone = [s for s, c in zip(stretches, clear) if not c]
-            found = self.library.encode_batch_fast([*alone, "".join(joined)], add_special_tokens=False)
-            ids = [np.array(e.ids, np.int32) for e in found]
-            sizes = np.cumsum([len(s.encode()) for s in joined], dtype=np.int64)
-            count, first = np.empty(len(stretches), np.int64), np.empty(len(stretches), np.int64)
-            count[~clear] = [len(i) for i in ids[:-1]]
-            count[clear] = np.diff(np.searchsorted(np.cumsum(self.bytes[ids[-1]]), sizes) + 1, prepend=0)
-            for kind in (~clear, clear):
-                ends = filled + np.cumsum(count[kind])
-                first[kind] = ends - count[kind]
-                filled = int(ends[-1]) if len(ends) else filled
-            pool += ids
-            firsts.append(first)
-            counts.append(count)
-        self.ids, self.first, self.count = (np.concatenate(p) for p in (pool, firsts, counts))
+        """Encodes new stretches: a space and a word is one input of the model, others are split by the library."""
+        ends = np.frombuffer(new.buffers()[1], np.int32)[new.offset :][: len(new) + 1]
+        data = np.frombuffer(new.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        kinds = np.frombuffer(data.tobytes().translate(KINDS), np.uint8)
+        others = np.concatenate(([0], np.cumsum(kinds & (LETTER | LATIN | LATER) == 0)))
+        word = (data[ends[:-1]] == 32) & (np.diff(others[ends]) == 1) & (np.diff(ends) > 1) & self.plain
+        joined = data[np.repeat(word, np.diff(ends))].tobytes()
+        word[word] = [w.isalpha() for w in joined.decode().split(" ")[1:]]
+        joined = data[np.repeat(word, np.diff(ends))].tobytes().decode("latin-1").translate(LETTERS)
+        space, tokenize = LETTERS[32], self.library.model.tokenize
+        words = [[t.id for t in tokenize(space + w)] for w in joined.split(space)[1:]]
+        rest = self.library.encode_batch_fast(new.filter(pa.array(~word)).to_pylist(), add_special_tokens=False)
+        rest = [e.ids for e in rest]
+        count, first = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
+        count[word], count[~word] = [len(i) for i in words], [len(i) for i in rest]
+        filled = len(self.ids)
+        for kind in (word, ~word):
+            first[kind] = filled + np.cumsum(count[kind]) - count[kind]
+            filled += int(count[kind].sum())
+        ids = np.fromiter(chain.from_iterable(chain(words, rest)), np.int32, filled - len(self.ids))
+        self.ids, self.first = np.concatenate((self.ids, ids)), np.concatenate((self.first, first))
+        self.count = np.concatenate((self.count, count))
+        self.again = np.concatenate((self.again, np.zeros(len(new), bool)))
         self.known = pa.concat_arrays([self.known, new])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -217,14 +262,14 @@ class Encoder:
         place = pc.index_in(stretches.dictionary, self.known)
         new = stretches.dictionary.filter(place.is_null())
         numbers = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        self.again[numbers[numbers >= 0]] = True
         numbers[numbers < 0] = len(self.known) + np.arange(len(new))
         if len(new):
             self.learn(new)
         numbers = numbers[stretches.indices.to_numpy()]
-        first, counts = self.first[numbers], self.count[numbers]
-        ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(first - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.concatenate(([0], ends))[np.searchsorted(starts, text_ends)]
+        counts = self.count[numbers]
+        ids = self.ids[spread(self.first[numbers], counts)]
+        upto = np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, text_ends)]
         return ids, np.diff(upto, prepend=0)
 
 
@@ -239,17 +284,6 @@ def _encoder(sent) -> Encoder:
     return _encoders[key]
 
 
-@contextmanager
-def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
-    """While it lasts, tasks hand Python at most so many rows at once: texts and blocks are large rows."""
-    usual = spark.conf.get(ARROW_ROWS)
-    spark.conf.set(ARROW_ROWS, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(ARROW_ROWS, usual)
-
-
 def _blocks(key: T.DataType) -> T.StructType:
     return (
         T.StructType()

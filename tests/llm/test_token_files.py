@@ -39,6 +39,16 @@ def test_stretches_encode_as_whole_texts(library, encoder):
         assert [list(f) for f in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_full_memory_keeps_what_comes_again(library, encoder, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    encoder.forget()
+    encoder.forget()
+    for text in ("Well known words", "Well known été", "Well × 5 known ÷ naïve\n"):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert list(ids) == library.encode(text, add_special_tokens=False).ids
+    assert encoder.known.to_pylist()[:2] == ["Well", " known"]
+
+
 @pytest.mark.parametrize("least", [2, 8])
 def test_grammar_gives_any_stretch_back(least):
     draw = np.random.default_rng(1)
