@@ -18,6 +18,7 @@ One row of a token table is one block:
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -41,9 +42,11 @@ LEAST_USES = 16
 LEAST_GAIN = 0.05
 #: Stretches of text that an encoder remembers.
 REMEMBERED = 400_000
+#: New stretches that are encoded at once: each takes about a thousand bytes meanwhile.
+LEARNT_AT_ONCE = 10_000
 #: Bytes of text encoded at once, or one longer text, and the most rows sent to a task at once.
-SLICE_BYTES = 8 << 20
-BATCH_ROWS = 2500
+SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -264,8 +267,8 @@ class Encoder:
         numbers = pc.fill_null(place, -1).to_numpy().astype(np.int64)
         self.again[numbers[numbers >= 0]] = True
         numbers[numbers < 0] = len(self.known) + np.arange(len(new))
-        if len(new):
-            self.learn(new)
+        for start in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new.slice(start, LEARNT_AT_ONCE))
         numbers = numbers[stretches.indices.to_numpy()]
         counts = self.count[numbers]
         ids = self.ids[spread(self.first[numbers], counts)]
@@ -279,6 +282,8 @@ _encoders: dict[int, Encoder] = {}
 def _encoder(sent) -> Encoder:
     key = hash(sent.value)
     if key not in _encoders:
+        # tasks use all cores already, and each thread of the library keeps memory
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _encoders.clear()
         _encoders[key] = Encoder(sent.value)
     return _encoders[key]

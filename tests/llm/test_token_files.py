@@ -31,7 +31,10 @@ def mixed_texts(n):
     return ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(n)]
 
 
-def test_stretches_encode_as_whole_texts(library, encoder):
+@pytest.mark.parametrize("at_once", [10_000, 7])
+def test_stretches_encode_as_whole_texts(library, encoder, monkeypatch, at_once):
+    monkeypatch.setattr(token_files, "LEARNT_AT_ONCE", at_once)
+    encoder.__init__(library.to_str())
     texts = mixed_texts(3000)
     for _ in range(2):  # the second time from memory
         ids, counts = encoder.encode(pa.array(texts))
